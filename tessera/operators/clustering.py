@@ -68,7 +68,7 @@ def range_seeded_centroids(spark: SparkSession, k: int = 10, lo: float = -1.0, h
     return spark.createDataFrame(rows, CENTROID_SCHEMA)
 
 
-def _as_list(centroids) -> list[tuple]:
+def centroid_list(centroids) -> list[tuple]:
     if isinstance(centroids, DataFrame):
         centroids = [tuple(r) for r in centroids.select("cluster_id", *POINT_COLUMNS).collect()]
     return sorted((int(r[0]), *[float(v) for v in r[1:]]) for r in centroids)
@@ -87,7 +87,7 @@ def assign(points: DataFrame, centroids) -> DataFrame:
     a ``least`` and the id the first centroid reaching it. The expressions are
     written as SQL text so that building them costs one call into the JVM.
     """
-    cents = _as_list(centroids)
+    cents = centroid_list(centroids)
     if not cents:
         raise ValueError("no centroids to assign to")
     k = len(cents)
@@ -118,7 +118,7 @@ def lloyd(points: DataFrame, centroids, rounds: int = 10) -> list[tuple]:
 
     ``points`` should be persisted by the caller. Returns the final centroids.
     """
-    cents = _as_list(centroids)
+    cents = centroid_list(centroids)
     for _ in range(rounds):
         if not cents:
             break

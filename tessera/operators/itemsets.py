@@ -97,6 +97,7 @@ def frequent_itemsets(baskets: DataFrame, threshold: int, max_size: int | None =
             .repartition("_t").persist(StorageLevel.MEMORY_AND_DISK))
     prev = live.select("_t", F.array("_i").alias("items"))
     size = 1
+    spent = []
     while max_size is None or size < max_size:
         size += 1
         cand = (prev.join(live, "_t")
@@ -106,7 +107,12 @@ def frequent_itemsets(baskets: DataFrame, threshold: int, max_size: int | None =
         freq = (cand.groupBy("items").agg(F.count("*").alias("support"))
                 .where(F.col("support") >= threshold)
                 .persist(StorageLevel.MEMORY_AND_DISK))
-        if freq.isEmpty():
+        empty = freq.isEmpty()
+        # The previous level's candidates were only needed to build this level.
+        for df in spent:
+            df.unpersist()
+        spent = [cand]
+        if empty:
             break
         results.append(freq.select("items", F.lit(size).alias("size"), "support"))
         prev = cand.join(freq.select("items"), "items", "left_semi")

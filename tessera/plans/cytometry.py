@@ -85,7 +85,7 @@ def trim_outliers(spark: SparkSession, data_dir: str, keep_pct: int = KEEP_PCT)
 
 def trimmed_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
                             rounds: int = ROUNDS, keep_pct: int = KEEP_PCT, centroids=None) -> DataFrame:
-    initial = km._as_list(centroids if centroids is not None
+    initial = km.centroid_list(centroids if centroids is not None
                           else km.range_seeded_centroids(spark, k, seed=seed))
     pts = points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     first, _ = km.kmeans(pts, initial, rounds)

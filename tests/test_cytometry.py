@@ -65,7 +65,7 @@ def test_kmeans_cost_never_rises(spark):
     rng = np.random.default_rng(1)
     pts = spark.createDataFrame([("s", *map(float, rng.normal(size=3))) for _ in range(400)],
                                 "sample_id string, ly6c double, cd11b double, sca1 double").cache()
-    cents = km._as_list(km.box_seeded_centroids(spark, pts, 4, 7))
+    cents = km.centroid_list(km.box_seeded_centroids(spark, pts, 4, 7))
     costs = []
     for _ in range(5):
         a = km.assign(pts, cents)

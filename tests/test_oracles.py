@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from conftest import sf_dir, DATA_ROOT
+from conftest import sf_dir
 from oracle import assert_same
 
 MODULES = ["geo", "cytometry", "genes", "apps", "images"]
@@ -31,5 +31,4 @@ def test_query_matches_sql(spark, mod_name, fn, attr, data):
 
 
 def test_cases_cover_families():
-    assert len(CASES) >= 45
-    assert DATA_ROOT
+    assert {c[0] for c in CASES} == set(MODULES)
