@@ -29,8 +29,8 @@ STRONG_THRESHOLD = 1250000
 def cancer_diagnoses(patients: DataFrame, markers=CANCER_MARKERS) -> DataFrame:
     """Distinct (patient, disease token) pairs whose token contains a cancer marker.
 
-    Patients with a null or empty drug response are skipped, as the legacy parser
-    dropped records whose last field was empty. Matching is case-sensitive.
+    Patients with a null or empty drug response are skipped as incomplete records.
+    Matching is case-sensitive.
     """
     usable = patients.where(F.col("drug_response").isNotNull() & (F.col("drug_response") != "")
                             & F.col("diseases").isNotNull())
@@ -149,7 +149,8 @@ def top_rules(rules: DataFrame, n: int = 20) -> DataFrame:
 
 
 def inflated_singleton_support(pairs: DataFrame, threshold: int) -> DataFrame:
-    """Support per gene counted once per (patient, disease) pair, as the legacy job did."""
+    """Support per gene counted once per (patient, disease) pair, so a patient with two
+    cancer diagnoses counts twice; the per-diagnosis count beside the per-patient one."""
     return (pairs.groupBy("gene_id").agg(F.count("*").alias("support"))
             .where(F.col("support") >= threshold))
 
