@@ -13,7 +13,6 @@ set by whoever launches the job; only a local session gets a fresh temporary one
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,11 +77,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder for one run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
-
-
-def is_remote_path(path: str) -> bool:
-    return "://" in path and not path.startswith("file://")
-
-
-def local_dir_exists(path: str) -> bool:
-    return (not is_remote_path(path)) and os.path.isdir(path.replace("file://", ""))
