@@ -48,20 +48,35 @@ def in_blocks(docs: DataFrame, key: str, n_blocks: int) -> tuple[DataFrame, str]
     return docs.withColumn(name, F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")), name
 
 
-def sent_rows(block: int, n_buckets: int, digests: np.ndarray, extras: np.ndarray) -> pa.Table:
-    """One row per bucket with that bucket's slice of the sorted ``digests`` (uint64)."""
+def packed(digests: np.ndarray, width: int) -> bytes:
+    """The ``width`` high bytes of each 64-bit digest."""
+    return digests.view(np.uint8).reshape(-1, 8)[:, 8 - width:].tobytes()
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    """The digests of ``packed``, their other bytes zero."""
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, 8 - width:] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return out.view(np.uint64).ravel()
+
+
+def sent_rows(block: int, n_buckets: int, digests: np.ndarray, extras: np.ndarray, width: int = 8) -> pa.Table:
+    """One row per bucket with that bucket's slice of the sorted ``digests`` (uint64).
+
+    Digests whose low bytes are zero travel as their ``width`` high bytes.
+    """
     bucket = ((digests >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
     cuts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(n_buckets))) if len(bucket) else np.empty(0, int)
     ends = np.append(cuts[1:], len(bucket))
     return pa.table({
         "bucket": pa.array(bucket[cuts].astype(np.int32)),
         "block": pa.array(np.full(len(cuts), block, np.int32)),
-        "digests": pa.array([digests[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+        "digests": pa.array([packed(digests[a:b], width) for a, b in zip(cuts, ends)], pa.binary()),
         "extras": pa.array([extras[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())})
 
 
 def merge(sent: DataFrame, level: int, extra_type: str,
-          decide: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+          decide: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], width: int = 8) -> DataFrame:
     """Bring each bucket's digests together and answer every block.
 
     ``decide`` gets the digests, their extras and the number of the sending array, all of
@@ -69,7 +84,7 @@ def merge(sent: DataFrame, level: int, extra_type: str,
     """
     def answer(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("block")
-        digests = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["digests"]]
+        digests = [unpacked(x.as_py(), width) for x in rows["digests"]]
         extras = [np.frombuffer(x.as_buffer(), extra_type) for x in rows["extras"]]
         sizes = [len(x) for x in digests]
         found = decide(np.concatenate(digests), np.concatenate(extras), np.repeat(np.arange(len(sizes)), sizes))

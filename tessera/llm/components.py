@@ -1,0 +1,36 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of ``links``; a component is named by its least node.
+
+    Alternates two steps until nothing changes: every node hands its larger neighbours to
+    its least neighbour, then its smaller ones. Each is a grouped minimum and a join, so a
+    node with millions of links is never held in one place, and the number of rounds grows
+    with the logarithm of the longest chain. Each round ends in a reliable checkpoint.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    pairs = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct()
+    before = None
+    while True:
+        both = pairs.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
+            pairs.select(F.col("low").alias("node"), F.col("high").alias("other")))
+        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        larger = (both.join(least, "node").where("other > node")
+                  .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct())
+        root = larger.groupBy("high").agg(F.min("low").alias("root"))
+        smaller = larger.join(root, "high").where("low > root").select(F.col("low").alias("high"), "root")
+        pairs = smaller.union(root).toDF("high", "low").distinct().checkpoint()
+        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return (pairs.select(F.col("high").alias("node"), F.col("low").alias("component"))
+            .union(pairs.select(F.col("low").alias("node"), F.col("low").alias("component"))).distinct())
