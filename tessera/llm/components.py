@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     with the logarithm of the longest chain. Each round ends in a reliable checkpoint.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    pairs = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct()
+    pairs = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct().checkpoint()
     before = None
     while True:
         both = pairs.select(F.col("high").alias("node"), F.col("low").alias("other")).union(

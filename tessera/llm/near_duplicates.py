@@ -132,10 +132,10 @@ def _similar_parts(rows: pa.Table, percent: int, by_side: bool) -> np.ndarray:
     matrix products over slices of the shingles that two rows or more have.
     """
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
-    sizes = np.array([len(x) for x in sets])
+    sizes = rows["n_shingles"].to_numpy()
     distinct, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.cumsum(count > 1) - 1
-    row, shared = np.repeat(np.arange(len(sets)), sizes), count[place] > 1
+    row, shared = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), count[place] > 1
     row, column = row[shared], column[place[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
@@ -170,28 +170,29 @@ def _links(chunks: DataFrame, keys: list[str], percent: int, by_side: bool = Fal
     return chunks.groupBy(*keys).applyInArrow(compare, "a long, b long")
 
 
-def _all_links(candidates: DataFrame, percent: int, chunk_docs: int) -> DataFrame:
-    """Links among the documents of each candidate ``part``."""
-    sizes = candidates.groupBy("part").agg(F.count("*").alias("docs")).withColumn(
-        "chunks", F.ceil(F.col("docs") / chunk_docs).cast("int"))
-    dealt = candidates.join(sizes.select("part", "chunks"), "part").withColumn(
-        "chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
+def _all_links(parts: DataFrame, sets: DataFrame, percent: int, chunk_docs: int) -> DataFrame:
+    """Links among the documents of each candidate ``part``.
+
+    Documents are dealt to chunks by their ids alone, so that their shingles are joined once.
+    """
+    sizes = parts.groupBy("part").agg(F.ceil(F.count("*") / chunk_docs).cast("int").alias("chunks"))
+    dealt = parts.join(sizes, "part").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int")).checkpoint()
     pivots = (dealt.where("id = part and chunks > 1")
               .withColumn("chunk", F.explode(F.expr("filter(sequence(0, chunks - 1), c -> c != chunk)"))))
-    links = _links(dealt.unionByName(pivots), ["part", "chunk"], percent)
-    if not sizes.where("chunks > 1").take(1):
+    links = _links(dealt.union(pivots.select(dealt.columns)).join(sets, "id"), ["part", "chunk"], percent)
+    large = dealt.where("chunks > 1")
+    if not large.take(1):
         return links
     links = links.checkpoint()
-    large = dealt.where("chunks > 1")
     groups = connected_components(links, "a", "b")
     named = large.join(groups.withColumnRenamed("node", "id"), "id", "left")
     apart = (named.where("coalesce(component, id) != part")
              .withColumn("piece", F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks")).cast("int")))
-    pieces = apart.select("part", "piece").distinct()
     left = apart.withColumn("chunk", F.explode(F.expr("sequence(0, chunks - 1)"))).withColumn("side", F.lit(0))
-    right = large.join(pieces, "part").withColumn("side", F.lit(1))
-    columns = ["part", "piece", "chunk", "side", "id", "shingles"]
-    across = _links(left.select(columns).union(right.select(columns)), ["part", "piece", "chunk"], percent, by_side=True)
+    right = large.join(apart.select("part", "piece").distinct(), "part").withColumn("side", F.lit(1))
+    columns = ["part", "piece", "chunk", "side", "id"]
+    across = _links(left.select(columns).union(right.select(columns)).join(sets, "id"),
+                    ["part", "piece", "chunk"], percent, by_side=True)
     return links.union(across)
 
 
@@ -213,7 +214,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     n_blocks = blocks.count_blocks(docs, text, block_bytes)
     dealt, block = blocks.in_blocks(docs.select(doc_id, text), doc_id, n_blocks)
     grouped = dealt.groupBy(block)
-    low_bytes = 8 * (8 - WIDTH)
 
     def send_sets(rows: pa.Table) -> pa.Table:
         s = _Sets(rows, text, doc_id, shingle_words)
@@ -239,20 +239,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     def prepare(rows: pa.Table, found: pa.Table) -> pa.Table:
         s = distinct_sets(rows, found)
         _, _, place = s.counts()
-        doc, keys = s.index_keys(blocks.answers_of(found, 1)[place], percent)
+        kind = blocks.answers_of(found, 1)[place]
+        doc, keys = s.index_keys(kind, percent)
         order = np.lexsort((keys, doc))
         doc, keys = doc[order], keys[order].view(np.int64)
         new = np.ones(len(doc), bool)
         new[1:] = (doc[1:] != doc[:-1]) | (keys[1:] != keys[:-1])
         doc, keys = doc[new], keys[new]
         at = np.searchsorted(doc, np.arange(len(rows) + 1))
-        within = np.searchsorted(s.doc, np.arange(len(rows) + 1))
+        # Shingles of a single document overlap with nothing; its count is enough.
+        shared = s.digests[kind != ALONE]
+        within = np.searchsorted(s.doc[kind != ALONE], np.arange(len(rows) + 1))
         has = np.diff(at) > 0
         return pa.table({
             "id": pa.array(s.ids), "n_shingles": pa.array(s.sizes.astype(np.int64)),
             "set_key": pa.array(s.keys.view(np.int64)),
             "keys": pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(keys)),
-            "shingles": pa.array([s.digests[within[i]:within[i + 1]].tobytes() if has[i] else None
+            "shingles": pa.array([shared[within[i]:within[i + 1]].tobytes() if has[i] else None
                                   for i in range(len(rows))], pa.binary())})
 
     sets = blocks.merge(grouped.applyInArrow(send_sets, blocks.SENT), 0, "int64", _earlier_elsewhere)
@@ -265,10 +268,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     keys = prepared.where("size(keys) > 0").select("id", F.explode("keys").alias("key"))
     heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("docs")).where("docs > 1")
-    parts = connected_components(keys.join(heads, "key").select("id", "head"), "id", "head")
-    candidates = (prepared.where("shingles is not null").select("id", "shingles")
-                  .join(parts.select(F.col("node").alias("id"), F.col("component").alias("part")), "id"))
-    groups = connected_components(_all_links(candidates, percent, chunk_docs), "a", "b")
+    parts = connected_components(keys.join(heads, "key").select("id", "head"), "id", "head").toDF("id", "part")
+    sets = prepared.where("shingles is not null").select("id", "n_shingles", "shingles")
+    groups = connected_components(_all_links(parts, sets, percent, chunk_docs), "a", "b")
 
     named = (prepared.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("node"))
              .join(groups, "node", "left")
