@@ -142,12 +142,20 @@ def kmeans(points: DataFrame, centroids, rounds: int = 10) -> tuple[DataFrame, l
     return assign(pts, cents), cents
 
 
+def _next_bracket(lo: float, hi: float, lower: bool) -> tuple[float, float]:
+    """The neighbouring range of distances, twice as wide, on the side where the cut lies."""
+    width = 2 * max(hi - lo, 1e-6 * max(abs(lo), abs(hi)), 1e-9)
+    return (lo - width, lo) if lower else (hi, hi + width)
+
+
 def trim_outliers(assigned: DataFrame, keep_pct: int = 90, accuracy: int = 100000) -> DataFrame:
     """Keep the ``floor(n * keep_pct / 100)`` points of each cluster nearest its centroid.
 
     Equal distances are ordered by the coordinates. Exact at any cluster size; see
-    the module notes for how the cut is found without a per-cluster window. Three
-    aggregate passes return k rows each; the last pass ranks only the boundary band.
+    the module notes for how the cut is found without a per-cluster window. Aggregate
+    passes return k rows each: one for approximate quantiles, then one or more that count
+    the points around them until a narrow band is known to hold the cut. The last pass
+    ranks only that band.
     """
     frac = keep_pct / 100.0
     slack = 2.0 / accuracy
@@ -163,23 +171,22 @@ def trim_outliers(assigned: DataFrame, keep_pct: int = 90, accuracy: int = 10000
         quota[cid] = (n, q)
         if 0 < q < n:
             brackets[cid] = (float(r["qs"][0]), float(r["qs"][1]))
-    below = {}
-    if brackets:
+    below, missed = {}, dict(brackets)
+    while missed:
         def lookup(i):
-            m = F.create_map(*[x for c, b in brackets.items() for x in (F.lit(c), F.lit(b[i]))])
+            m = F.create_map(*[x for c, b in missed.items() for x in (F.lit(c), F.lit(b[i]))])
             return F.element_at(m, F.col("cluster_id"))
-        counted = (assigned.where(F.col("cluster_id").isin(list(brackets)))
+        counted = (assigned.where(F.col("cluster_id").isin(list(missed)))
                    .groupBy("cluster_id")
                    .agg(F.sum((F.col("distance") < lookup(0)).cast("long")).alias("below"),
                         F.sum((F.col("distance") <= lookup(1)).cast("long")).alias("upto"))
                    .collect())
         for r in counted:
             cid = int(r["cluster_id"])
-            if r["below"] <= quota[cid][1] <= r["upto"]:
-                below[cid] = int(r["below"])
-            else:
-                brackets[cid] = (-math.inf, math.inf)
-                below[cid] = 0
+            lo, hi = brackets[cid] = missed.pop(cid)
+            below[cid] = int(r["below"])
+            if not below[cid] <= quota[cid][1] <= r["upto"]:
+                missed[cid] = _next_bracket(lo, hi, lower=below[cid] > quota[cid][1])
     bounds = []
     for cid, (n, q) in quota.items():
         if q == 0:

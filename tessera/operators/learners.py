@@ -6,19 +6,26 @@ happens only at the estimator boundary.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_path
+
 
 def _as_vectors(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn("_vec", array_to_vector(F.transform(col, lambda x: x.cast("double"))))
 
 
 def random_forest(train: DataFrame, col: str, label: str = "label", trees: int = 150,
-                  max_depth: int = 30, seed: int = 42, max_bins: int = 32):
-    """Random forest grown towards purity (MLlib caps depth at 30), sqrt feature sampling."""
+                  max_depth: int = 30, seed: int = 42, max_bins: int = 256):
+    """Random forest grown towards purity (MLlib caps depth at 30), sqrt feature sampling.
+
+    ``max_bins`` of 256 lets every value of an 8-bit pixel be a split point.
+    """
     rf = RandomForestClassifier(featuresCol="_vec", labelCol="_y", numTrees=trees, maxDepth=max_depth,
                                 featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
                                 subsamplingRate=1.0, minInstancesPerNode=1, maxBins=max_bins, seed=seed)
@@ -26,6 +33,32 @@ def random_forest(train: DataFrame, col: str, label: str = "label", trees: int =
     return rf.fit(data.select("_vec", "_y"))
 
 
+def tree_leaf_classes(spark: SparkSession, model) -> list[np.ndarray]:
+    """The majority class of every leaf of every tree, in the order of the model's leaf numbers."""
+    path = scratch_path(spark, "forest")
+    model.write().save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where("leftChild < 0")
+    found = nodes.select("treeID", "id", "prediction").toPandas().sort_values(["treeID", "id"])
+    return [tree["prediction"].to_numpy(np.int64) for _, tree in found.groupby("treeID")]
+
+
+def majority_vote(model, rows: DataFrame, col: str) -> DataFrame:
+    """Rows with the class most trees vote for in ``prediction``; ties go to the least class."""
+    classes = tree_leaf_classes(rows.sparkSession, model)
+
+    @F.pandas_udf("int")
+    def vote(leaves: pd.Series) -> pd.Series:
+        if not len(leaves):
+            return pd.Series([], dtype="int32")
+        reached = np.stack(leaves.to_numpy()).astype(np.int64)
+        votes = np.stack([leaf_class[reached[:, i]] for i, leaf_class in enumerate(classes)], axis=1)
+        counts = np.stack([(votes == c).sum(axis=1) for c in range(int(votes.max()) + 1)], axis=1)
+        return pd.Series(counts.argmax(axis=1).astype("int32"))
+
+    reached = model.setLeafCol("_leaf").transform(_as_vectors(rows, col))
+    return reached.select(*rows.columns, vote(vector_to_array("_leaf")).alias("prediction"))
+
+
 def neural_network(train: DataFrame, col: str, target_size: int, label: str = "label",
                    hidden: tuple[int, ...] = (64,), max_iter: int = 100, seed: int = 42):
     """Feed-forward network with sigmoid hidden layers and a softmax output, trained by L-BFGS."""

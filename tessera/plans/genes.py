@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import itemsets as ops
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
-from tessera.sources.text import new_run_folder, read_itemsets, write_itemsets
+from tessera.sources.text import latest_run, new_run_folder, read_itemsets, write_itemsets
 
 MIN_SUPPORT = 0.3
 COUNT_GENE = 42
@@ -149,8 +149,8 @@ SELECT gene_id, count(*) AS support FROM pairs, thr GROUP BY gene_id, threshold
 def itemset_roundtrip(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the frequent sets of up to three genes as ragged text lines and read them back."""
     root = output_root or scratch_path(spark, "itemsets")
-    path = write_itemsets(frequent_gene_triples(spark, data_dir), new_run_folder(root))
-    return read_itemsets(spark, path)
+    write_itemsets(frequent_gene_triples(spark, data_dir), new_run_folder(root))
+    return read_itemsets(spark, latest_run(spark, root))
 
 
 ITEMSET_ROUNDTRIP_SQL = f"WITH {_SETS} SELECT items, support FROM triple_sets"

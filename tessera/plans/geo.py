@@ -14,7 +14,7 @@ from tessera.functions.urls import name_to_url, url_to_name
 from tessera.operators import places as ops
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
-from tessera.sources.text import new_run_folder, read_count_lines, write_lines
+from tessera.sources.text import latest_run, new_run_folder, read_count_lines, write_lines
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -179,8 +179,8 @@ FROM n
 def text_sink(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Write ``locality<TAB>n_photos`` lines to a new run folder and read them back."""
     root = output_root or scratch_path(spark, "locality-counts")
-    path = write_lines(locality_photo_counts(spark, data_dir), ["locality", "n_photos"], new_run_folder(root))
-    return read_count_lines(spark, path, "locality", "n_photos")
+    write_lines(locality_photo_counts(spark, data_dir), ["locality", "n_photos"], new_run_folder(root))
+    return read_count_lines(spark, latest_run(spark, root), "locality", "n_photos")
 
 
 TEXT_SINK_SQL = "WITH " + _KEPT_PLACES + "SELECT locality, n_photos FROM loc_counts"

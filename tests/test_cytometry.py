@@ -1,6 +1,7 @@
 """Validity gate, researcher counts and k-means on small hand-made rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering as km
@@ -79,3 +80,14 @@ def test_box_seeds_inside_box(spark):
     rows = km.box_seeded_centroids(spark, pts, 10, 5).collect()
     assert [r["cluster_id"] for r in rows] == list(range(1, 11))
     assert all(0.0 <= r["ly6c"] <= 100.0 and r["cd11b"] == 0.0 for r in rows)
+
+
+@pytest.mark.parametrize("start", [(0.0, 0.001), (900.0, 901.0)])
+def test_trim_finds_the_cut_from_any_bracket(spark, monkeypatch, start):
+    pts = points(spark, list(range(200)))
+    assigned = km.assign(pts, [(1, 0.0, 0.0, 0.0)])
+    quantiles = F.percentile_approx
+    monkeypatch.setattr(km.F, "percentile_approx", lambda *a: F.array(F.max(F.lit(start[0])), F.max(F.lit(start[1]))))
+    kept = sorted(r["ly6c"] for r in km.trim_outliers(assigned, 90).collect())
+    monkeypatch.setattr(km.F, "percentile_approx", quantiles)
+    assert kept == [float(x) for x in range(180)]

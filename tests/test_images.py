@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from tessera.operators import boosting, features
+from tessera.operators import boosting, features, learners
 from tessera.plans import images
 
 
@@ -93,3 +94,31 @@ def test_one_hot_and_scale(spark):
     assert sorted(oh) == [0.0] * 9 + [1.0]
     sc = images.scale_pixels(spark, d).first()["features"]
     assert len(sc) == 3072 and 0.0 <= min(sc) and max(sc) <= 1.0
+
+
+def test_standardised_components_ignore_constant_positions(spark):
+    rng = np.random.default_rng(5)
+    shared = rng.normal(size=(200, 1))
+    x = np.column_stack([shared + rng.normal(0, 0.5, (200, 4)), np.full(200, 7.0)])
+    df = spark.createDataFrame([([float(v) for v in r],) for r in x], "v array<double>")
+    got = features.principal_components(df, "v", 4, standardized=True)
+    sd = x.std(axis=0)
+    scaled = (x - x.mean(axis=0)) / np.where(sd > 0, sd, np.inf)
+    values, vectors = np.linalg.eigh(np.cov(scaled, rowvar=False, bias=True))
+    for j, best in enumerate(np.argsort(-values)[:4]):
+        assert abs(got[:, j] @ vectors[:, best]) == pytest.approx(1)
+    assert np.allclose(got[4], 0)
+
+
+def test_forest_prediction_is_the_majority_of_its_trees(spark):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 30, (400, 5))
+    y = (x[:, 0] + x[:, 1] + rng.integers(0, 12, 400)) // 18
+    df = spark.createDataFrame([(i, [int(v) for v in r], int(c)) for i, (r, c) in enumerate(zip(x, y))],
+                               "id long, v array<int>, label int")
+    model = learners.random_forest(df, "v", trees=7, max_depth=4)
+    got = {r["id"]: r["prediction"] for r in learners.majority_vote(model, df, "v").collect()}
+    votes = [[tree.predict(Vectors.dense(r)) for tree in model.trees] for r in x[:60].astype(float)]
+    for i, vote in enumerate(votes):
+        counts = [vote.count(float(c)) for c in range(int(max(vote)) + 1)]
+        assert got[i] == counts.index(max(counts))

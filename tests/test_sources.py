@@ -63,3 +63,13 @@ def test_itemset_round_trip(spark, tmp_folder):
     back = sorted((tuple(r["items"]), r["support"]) for r in genes.itemset_roundtrip(spark, d, tmp_folder).collect())
     want = sorted((tuple(r["items"]), r["support"]) for r in genes.frequent_gene_triples(spark, d).collect())
     assert back == want
+
+
+def test_readers_see_the_latest_finished_run_only(spark, tmp_folder):
+    for n in (1, 2):
+        rows = spark.createDataFrame([("a", n), ("b", n)], "name string, n long")
+        text.write_lines(rows, ["name", "n"], text.new_run_folder(tmp_folder))
+    spark.createDataFrame([("c", 3)], "name string, n long").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(text.new_run_folder(tmp_folder))
+    got = text.read_count_lines(spark, text.latest_run(spark, tmp_folder), "name", "n")
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 2), ("b", 2)]
