@@ -96,8 +96,8 @@ class LanguageModel:
 
 
 def train(texts: list[str], labels: list[str]) -> LanguageModel:
-    """Count the letter sequences of labelled texts."""
-    languages = sorted(set(labels))
+    """Count the letter sequences of labelled texts; without any, ``und`` is the only language."""
+    languages = sorted(set(labels)) or [UNDETERMINED]
     counts = {length: np.zeros((1 << BUCKET_BITS, len(languages))) for length in GRAMS}
     scripts = np.zeros((len(SCRIPT_NAMES), len(languages)))
     for i, language in enumerate(languages):
