@@ -99,7 +99,8 @@ STATEMENTS = [
     ("{}", 0.7),
 ]
 
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+SEPARATORS = SEPARATOR + "+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -130,22 +131,26 @@ def find_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
     rules = spark.range(1).select(F.inline(F.from_json(
         F.lit(json.dumps(signature_rules())),
         "array<struct<rule int, label string, keyword string, pattern string, sure double, base boolean>>")))
-    keywords = F.array(*(F.lit(k) for k in sorted({r["keyword"] for r in signature_rules()})))
+    names = sorted({r["keyword"] for r in signature_rules()})
+    keywords = F.array(*(F.lit(k) for k in names))
+    # One pass over the text as it is sorts out nearly all documents before anything else is tried.
+    any_keyword = f"(?i)(?:^|{SEPARATOR})(?:{'|'.join(k.replace(' ', SEPARATORS) for k in names)})"
     words = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SEPARATORS, " "))
     texts = docs.select(F.col(doc_id).alias("doc"), words.alias("words"))
     counted = texts.select("doc", F.xxhash64("words").alias("key"),
                            F.when(F.col("words") == "", 0).otherwise(_spaces(F.col("words")) + 1).cast("long").alias("n_words"))
 
     padded = F.concat(F.lit(" "), F.translate("words", UPPER, LOWER), F.lit(" "))
-    gated = (texts.select("doc", F.xxhash64("words").alias("key"), padded.alias("words"))
-             .withColumn("keywords", F.filter(keywords, lambda k: F.contains(F.col("words"), F.concat(F.lit(" "), k))))
-             .where("size(keywords) > 0").distinct())
+    hopeful = docs.where(F.rlike(F.col(text), F.lit(any_keyword))).select(F.col(doc_id).alias("doc"), words.alias("words"))
+    # Repeated rows become one here, and the words are spelled out once for all rules.
+    gated = hopeful.select("doc", F.xxhash64("words").alias("key"), padded.alias("words")).distinct()
+    occurring = F.filter(keywords, lambda k: F.contains(F.col("words"), F.concat(F.lit(" "), k)))
     # A control character cannot occur in the words, so it can mark where a match starts and ends.
     marked = F.expr(r"split(regexp_replace(words, concat('(?<= )(?:', pattern, ')(?= )'), '\u0001$0\u0002'), '\u0001')")
     pieces = F.transform(marked, lambda p: F.struct(
         _spaces(p).alias("spaces"), (_spaces(F.substring_index(p, "\u0002", 1)) + 1).alias("length")))
     before = Window.partitionBy("doc", "key", "rule").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    places = (gated.select("doc", "key", "words", F.explode("keywords").alias("keyword"))
+    places = (gated.select("doc", "key", "words", F.explode(occurring).alias("keyword"))
               .join(F.broadcast(rules), "keyword")
               .select("doc", "key", "rule", "label", "sure", "base", F.posexplode(pieces).alias("piece", "at"))
               .withColumn("first_word", F.sum("at.spaces").over(before) - 1).where("piece > 0")
