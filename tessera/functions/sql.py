@@ -8,10 +8,6 @@ API, which costs one round trip into the JVM per node.
 from __future__ import annotations
 
 
-def string_literal(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def double_literal(x: float) -> str:
     return f"CAST('{float(x)!r}' AS DOUBLE)"
 

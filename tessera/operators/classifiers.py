@@ -5,19 +5,18 @@ training vectors. A vector x scores ``log10(prior_c) - sum_i log10(1 + |x_i - me
 against class c and is assigned the best-scoring class, ties to the greatest label.
 
 Scale notes: fitting is two aggregates grouped by label (partial sums combined
-map-side). The fitted model is bounded by classes x dimensions and is collected to
-the driver, then folded into the scoring expression as constant arrays. Scoring is
-therefore a narrow projection over the test rows: no join, no shuffle, no cross
+map-side). The fitted model is bounded by classes x dimensions and reaches the scoring
+expression as the value of a scalar subquery, so vectors may be thousands of positions
+wide. Scoring is a narrow projection over the test rows: no join, no shuffle, no cross
 product with a model table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.sql import double_array, double_literal, string_literal
-from tessera.operators.vectors import dominant_length, mean_vector_expr
+from tessera.operators.vectors import dominant_length, mean_vectors
 
 
 def labelled_rows(vectors: DataFrame, labels: DataFrame, batch: str | None = "train",
@@ -49,7 +48,7 @@ def class_priors(train: DataFrame) -> DataFrame:
 def class_means(train: DataFrame, length: int | None = None) -> DataFrame:
     d = length if length is not None else dominant_length(train)
     same = train.where(F.size("features") == d)
-    return same.groupBy("label").agg(mean_vector_expr("features", d).alias("mean"))
+    return mean_vectors(same, "label", "features").withColumnRenamed("features", "mean")
 
 
 def fit(train: DataFrame) -> DataFrame:
@@ -57,31 +56,27 @@ def fit(train: DataFrame) -> DataFrame:
     return class_priors(train).join(class_means(train), "label").select("label", "n", "prior", "mean")
 
 
-def _model_literal(model: DataFrame) -> str:
-    rows = sorted(model.select("label", "prior", "mean").collect(), key=lambda r: r["label"])
-    return "array(" + ", ".join(
-        f"named_struct('label', {string_literal(r['label'])}, 'prior', {double_literal(r['prior'])}, "
-        f"'mean', {double_array(r['mean'])})" for r in rows) + ")"
+def _scored(model: DataFrame, rows: DataFrame, id_col: str) -> DataFrame:
+    """Each row's id and an array of (score, label) structs, one per class of the model."""
+    classes = model.agg(F.collect_list(F.struct("label", "prior", "mean"))).scalar()
 
+    def score(m: Column) -> Column:
+        distances = F.zip_with("features", m["mean"], lambda x, mu: F.log10(1 + F.abs(x - mu)))
+        total = F.aggregate(distances, F.lit(0.0), lambda acc, t: acc + t)
+        return F.struct((F.log10(m["prior"]) - total).alias("score"), m["label"].alias("label"))
 
-def score_expr(model: DataFrame, features: str = "features"):
-    """An array of (score, label) structs, one per class of the fitted model."""
-    return F.expr(
-        f"transform({_model_literal(model)}, m -> named_struct("
-        f"'score', log10(m.prior) - aggregate(zip_with(`{features}`, m.mean, "
-        f"(x, mu) -> log10(1 + abs(x - mu))), CAST(0 AS DOUBLE), (acc, t) -> acc + t), "
-        f"'label', m.label))")
+    return (rows.select(id_col, "features", classes.alias("classes"))
+            .select(id_col, F.transform("classes", score).alias("scores")))
 
 
 def class_scores(model: DataFrame, rows: DataFrame, id_col: str = "app_id") -> DataFrame:
-    scored = rows.select(id_col, F.explode(score_expr(model)).alias("s"))
+    scored = _scored(model, rows, id_col).select(id_col, F.explode("scores").alias("s"))
     return scored.select(id_col, "s.label", "s.score")
 
 
 def predict(model: DataFrame, rows: DataFrame, id_col: str = "app_id") -> DataFrame:
     """Best class per row; ties go to the greatest label (max over (score, label))."""
-    best = F.array_max(score_expr(model))
-    return rows.select(id_col, best["label"].alias("prediction"))
+    return _scored(model, rows, id_col).select(id_col, F.array_max("scores")["label"].alias("prediction"))
 
 
 def holdout_roles(train: DataFrame, folds: int = 5, id_col: str = "app_id") -> DataFrame:

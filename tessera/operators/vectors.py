@@ -13,6 +13,12 @@ def dominant_length(df: DataFrame, col: str = "features") -> int:
     return int(row["len"]) if row else 0
 
 
-def mean_vector_expr(col: str, length: int):
-    """Aggregate expression: the array of per-position means of ``col``."""
-    return F.expr("array(" + ", ".join(f"avg(`{col}`[{i}])" for i in range(length)) + ")")
+def mean_vectors(df: DataFrame, key: str, col: str) -> DataFrame:
+    """(``key``, ``col``) with the per-position means of ``col``; null components are left out.
+
+    Positions are rows of one aggregate, so the plan stays small however wide the vectors are.
+    """
+    means = (df.select(key, F.posexplode_outer(col).alias("pos", "x"))
+             .groupBy(key, "pos").agg(F.avg("x").alias("x")))
+    placed = F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "x"))))
+    return means.groupBy(key).agg(F.transform(placed, lambda p: p["x"]).alias(col))

@@ -24,6 +24,23 @@ def test_scores_and_prior_tie_break(spark):
     assert preds == {"t1": "B", "t2": "A"}
 
 
+def test_wide_vectors(spark):
+    width = 10_000
+    rows = [(f"x{i}", [float(i % 2 + j % 3) for j in range(width)], "AB"[i % 2]) for i in range(8)]
+    train = spark.createDataFrame(rows, "app_id string, features array<double>, label string")
+    model = bayes.fit(train).checkpoint()
+    means = {r["label"]: r["mean"] for r in model.collect()}
+    assert means == {"A": rows[0][1], "B": rows[1][1]}
+    preds = {r["app_id"]: r["prediction"] for r in bayes.predict(model, train).collect()}
+    assert preds == {r[0]: r[2] for r in rows}
+
+
+def test_means_skip_null_components(spark):
+    train = spark.createDataFrame([("x1", [1.0, None], "A"), ("x2", [3.0, None], "A"), ("x3", [None, 2.0], "B")],
+                                  "app_id string, features array<double>, label string")
+    assert {r["label"]: r["mean"] for r in bayes.class_means(train).collect()} == {"A": [2.0, None], "B": [None, 2.0]}
+
+
 def test_per_class_metrics(spark):
     scored = spark.createDataFrame([("A", "A"), ("A", "B"), ("B", "B"), ("C", "B")], "label string, prediction string")
     overall = metrics.overall_metrics(scored).first()
