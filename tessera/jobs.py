@@ -62,6 +62,8 @@ def main(argv=None) -> str:
     df = fn(spark, args.input, **kwargs)
     if args.save_model and args.job == "similarity_bayes_predictions":
         apps.fitted_model(spark, args.input).write.mode("errorifexists").parquet(new_run_folder(args.save_model))
+    if args.job == "frequent_gene_sets":
+        df = df.orderBy(F.desc("support"), "items")
     target = new_run_folder(args.output)
     df.select(to_text_line(_line_columns(args.job, df))).write.mode("errorifexists").text(target)
     print(target)

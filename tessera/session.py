@@ -2,7 +2,7 @@
 
 Every job in the package runs on a plain ``SparkSession``. ``get_session`` gives
 one with the settings the jobs are tuned for (adaptive execution, skew-join
-splitting, UTC timestamps, Arrow transfer, no web UI). On a cluster the caller's
+splitting, UTC timestamps, Arrow transfer, streaming state on disk, no web UI). On a cluster the caller's
 own session works just as well; the helpers below only read its settings.
 
 Lineage is cut with reliable checkpoints, and jobs that write intermediate folders
@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def get_session(app_name: str = "tessera", master: str | None = None,
@@ -39,6 +40,7 @@ def get_session(app_name: str = "tessera", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
