@@ -12,13 +12,16 @@ a group is what links connect. No link is missed:
   half the corpus, so the prefix is extended by some length c, within which similar sets
   share more than c shingles. Frequent ones are dealt to c classes, two shared ones must
   fall into one class, and pairs of the same class are the keys.
-* Documents that keys connect are candidates. Their sets are compared in chunks of bounded
-  size, each with one common pivot of the candidate group; only documents that this leaves
-  apart from the pivot's group are compared with the other chunks.
+* Documents that keys connect are candidates; large groups of them are split by the sizes of
+  their sets. Sets are compared in chunks of bounded size, each with one common pivot of the
+  candidate group. Of the documents that this leaves apart from the pivot's group, those with
+  a key that another group has are compared with the other chunks.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -170,29 +173,57 @@ def _links(chunks: DataFrame, keys: list[str], percent: int, by_side: bool = Fal
     return chunks.groupBy(*keys).applyInArrow(compare, "a long, b long")
 
 
-def _all_links(parts: DataFrame, sets: DataFrame, percent: int, chunk_docs: int) -> DataFrame:
+def _by_size(parts: DataFrame, sizes: DataFrame, percent: int, chunk_docs: int) -> DataFrame:
+    """``parts`` with a ``size_class``: sets too different in size to be similar need no comparison.
+
+    A class is as wide as similar sets can differ, so a document of a large part joins its own
+    class and the next. Small parts stay whole.
+    """
+    width = max(1.001 * math.log(100 / percent), 0.001)
+    large = parts.groupBy("part").count().where(F.col("count") > chunk_docs).select("part", F.lit(True).alias("large"))
+    own = F.floor(F.log("n_shingles") / width).cast("int")
+    return (parts.join(large, "part", "left").join(sizes, "id")
+            .select("part", "id", F.explode(F.when(F.col("large"), F.array(own, own + 1)).otherwise(F.array(F.lit(-1))))
+                    .alias("size_class")))
+
+
+def _all_links(parts: DataFrame, keys: DataFrame, sets: DataFrame, percent: int, chunk_docs: int) -> DataFrame:
     """Links among the documents of each candidate ``part``.
 
     Documents are dealt to chunks by their ids alone, so that their shingles are joined once.
     """
-    sizes = parts.groupBy("part").agg(F.ceil(F.count("*") / chunk_docs).cast("int").alias("chunks"))
-    dealt = parts.join(sizes, "part").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int")).checkpoint()
-    pivots = (dealt.where("id = part and chunks > 1")
+    part = ["part", "size_class"]
+    chunks = F.ceil(F.count("*") / chunk_docs).cast("int").alias("chunks")
+    split = _by_size(parts, sets.select("id", "n_shingles"), percent, chunk_docs).checkpoint()
+    dealt = (split.join(split.groupBy(part).agg(chunks, F.min("id").alias("pivot"), F.count("*").alias("docs")), part)
+             .where("docs > 1").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int")).checkpoint())
+    pivots = (dealt.where("id = pivot and chunks > 1")
               .withColumn("chunk", F.explode(F.expr("filter(sequence(0, chunks - 1), c -> c != chunk)"))))
-    links = _links(dealt.union(pivots.select(dealt.columns)).join(sets, "id"), ["part", "chunk"], percent)
-    large = dealt.where("chunks > 1")
+    columns = [*part, "chunk", "id"]
+    links = _links(dealt.select(columns).union(pivots.select(columns)).join(sets, "id"), [*part, "chunk"], percent)
+    large = dealt.where("chunks > 1").select(*part, "id")
     if not large.take(1):
         return links
     links = links.checkpoint()
-    groups = connected_components(links, "a", "b")
-    named = large.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    apart = (named.where("coalesce(component, id) != part")
-             .withColumn("piece", F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks")).cast("int")))
-    left = apart.withColumn("chunk", F.explode(F.expr("sequence(0, chunks - 1)"))).withColumn("side", F.lit(0))
-    right = large.join(apart.select("part", "piece").distinct(), "part").withColumn("side", F.lit(1))
-    columns = ["part", "piece", "chunk", "side", "id"]
+    groups = connected_components(links, "a", "b").toDF("id", "component")
+    grouped = large.join(groups, "id", "left").select(*part, "id", F.coalesce("component", "id").alias("group"))
+
+    # Similar documents have a key in common: only keys that several groups have can link more.
+    held = keys.join(grouped, "id")
+    open_keys = (held.groupBy("size_class", "key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                 .where("low < high").select("size_class", "key"))
+    open_docs = held.join(open_keys, ["size_class", "key"]).select(*part, "id", "group").distinct().checkpoint()
+    mains = open_docs.groupBy(part).agg(chunks, F.min_by("group", "id").alias("main"))
+    marked = open_docs.join(mains, part)
+    pieces = marked.where("group != main").groupBy(part).agg(F.ceil(F.count("*") / chunk_docs).cast("int").alias("pieces"))
+    sized = marked.join(pieces, part)
+    left = (sized.where("group != main").withColumn("piece", F.pmod(F.xxhash64("id", F.lit(1)), "pieces").cast("int"))
+            .withColumn("chunk", F.explode(F.expr("sequence(0, chunks - 1)"))).withColumn("side", F.lit(0)))
+    right = (sized.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
+             .withColumn("piece", F.explode(F.expr("sequence(0, pieces - 1)"))).withColumn("side", F.lit(1)))
+    columns = [*part, "piece", "chunk", "side", "id"]
     across = _links(left.select(columns).union(right.select(columns)).join(sets, "id"),
-                    ["part", "piece", "chunk"], percent, by_side=True)
+                    [*part, "piece", "chunk"], percent, by_side=True)
     return links.union(across)
 
 
@@ -270,7 +301,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("docs")).where("docs > 1")
     parts = connected_components(keys.join(heads, "key").select("id", "head"), "id", "head").toDF("id", "part")
     sets = prepared.where("shingles is not null").select("id", "n_shingles", "shingles")
-    groups = connected_components(_all_links(parts, sets, percent, chunk_docs), "a", "b")
+    groups = connected_components(_all_links(parts, keys, sets, percent, chunk_docs), "a", "b")
 
     named = (prepared.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("node"))
              .join(groups, "node", "left")
