@@ -108,7 +108,7 @@ def _log_weight_sql(stumps: list[dict]) -> str:
 
 def samme_fit(train: DataFrame, col: str, label: str = "label", rounds: int = 100,
               bins: int = 64) -> list[dict]:
-    """Fit up to ``rounds`` weighted stumps; returns [{feature, threshold, left, right, alpha}]."""
+    """Fit up to ``rounds`` weighted stumps; returns [{feature, threshold, left, right, error, alpha}]."""
     classes = sorted(r[0] for r in train.select(label).distinct().collect())
     k = len(classes)
     width = train.select(F.max(F.size(col))).first()[0]
@@ -132,7 +132,7 @@ def samme_fit(train: DataFrame, col: str, label: str = "label", rounds: int = 10
         if err >= 1.0 - 1.0 / k:
             break
         stump = dict(feature=j, bin=t, threshold=edges[j][t], left=classes[lft], right=classes[rgt],
-                     left_index=lft, right_index=rgt)
+                     left_index=lft, right_index=rgt, error=err)
         if err <= 0:
             stumps.append(dict(stump, alpha=1.0, log_z=0.0))
             break

@@ -127,6 +127,36 @@ def lloyd(points: DataFrame, centroids, rounds: int = 10) -> list[tuple]:
     return cents
 
 
+def lloyd_costs(points: DataFrame, centroids, rounds: int = 10) -> list[tuple]:
+    """(round, points, cost, centroids) before the first Lloyd round and after each.
+
+    Cost is the points' total squared distance to their centroids. The pass that measures a
+    round's centroids also gives those of the next.
+    """
+    cents, found = centroid_list(centroids), []
+    for r in range(rounds + 1):
+        rows = (assign(points, cents).groupBy("cluster_id").agg(
+            F.count("*").alias("n"), F.sum(F.col("distance") * F.col("distance")).alias("cost"),
+            *[F.avg(c).alias(c) for c in POINT_COLUMNS]).collect() if cents else [])
+        found.append((r, sum(x["n"] for x in rows), float(math.fsum(x["cost"] for x in rows)), cents))
+        cents = sorted((int(x["cluster_id"]), *[float(x[c]) for c in POINT_COLUMNS]) for x in rows)
+    return found
+
+
+def sample_populations(assigned: DataFrame, cents: list[tuple]) -> DataFrame:
+    """Cells of every sample in every cluster that has any, 0 included, beside the cluster's centroid."""
+    used = {r[0] for r in assigned.select("cluster_id").distinct().collect()}
+    cents = [c for c in cents if c[0] in used]
+    if not cents:
+        cents = [(0, *[0.0] * len(POINT_COLUMNS))]
+    counts = assigned.groupBy("sample_id").agg(
+        F.count("*").alias("n_sample"), *[F.count_if(F.col("cluster_id") == c[0]).alias(f"n{c[0]}") for c in cents])
+    cells = F.array(*[F.struct(F.lit(c[0]).alias("cluster_id"), F.col(f"n{c[0]}").alias("n_cells"),
+                               *[F.lit(x).alias(name) for name, x in zip(POINT_COLUMNS, c[1:])]) for c in cents])
+    return (counts.select("sample_id", "n_sample", F.inline(cells))
+            .withColumn("share", F.col("n_cells") / F.col("n_sample")))
+
+
 def cluster_summary(spark: SparkSession, assigned: DataFrame, cents: list[tuple]) -> DataFrame:
     """Cluster sizes from the final assignment beside the final centroids, rounded to 6 places."""
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("n_points"))

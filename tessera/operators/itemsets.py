@@ -26,15 +26,19 @@ CANCER_MARKERS = ("breast-cancer", "prostate-cancer", "pancreatic-cancer", "leuk
 STRONG_THRESHOLD = 1250000
 
 
+def complete_records(patients: DataFrame) -> DataFrame:
+    """Patients with known diseases and a drug response."""
+    return patients.where(F.col("drug_response").isNotNull() & (F.col("drug_response") != "")
+                          & F.col("diseases").isNotNull())
+
+
 def cancer_diagnoses(patients: DataFrame, markers=CANCER_MARKERS) -> DataFrame:
     """Distinct (patient, disease token) pairs whose token contains a cancer marker.
 
     Patients with a null or empty drug response are skipped as incomplete records.
     Matching is case-sensitive.
     """
-    usable = patients.where(F.col("drug_response").isNotNull() & (F.col("drug_response") != "")
-                            & F.col("diseases").isNotNull())
-    exploded = usable.select("patient_id", F.explode(tokens("diseases")).alias("disease"))
+    exploded = complete_records(patients).select("patient_id", F.explode(tokens("diseases")).alias("disease"))
     hit = F.lit(False)
     for m in markers:
         hit = hit | F.col("disease").contains(m)
@@ -166,3 +170,32 @@ def itemset_text(itemsets: DataFrame) -> DataFrame:
     tup = F.concat(F.lit("("), F.col("support").cast("string"), F.lit(",{"),
                    F.array_join(items_txt, ","), F.lit("})"))
     return itemsets.select("items", tab.alias("tab_line"), tup.alias("tuple_line"))
+
+
+def ranked_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Frequent sets ranked by support descending, then items. One task ranks them: they are few."""
+    order = Window.orderBy(F.desc("support"), F.asc("items"))
+    return itemsets.select(F.row_number().over(order).cast("int").alias("rank"), "items", "support")
+
+
+def gene_cancer_associations(patients: DataFrame, expression: DataFrame) -> DataFrame:
+    """Per cancer diagnosis and gene, strong expression among patients with and without the diagnosis.
+
+    A patient is measured for a gene by any reading that is a number, and strong by any
+    strong one. ``odds_ratio`` is null where its divisor is 0.
+    """
+    value = F.col("expression_value")
+    strong = (value > F.lit(STRONG_THRESHOLD).cast("float")).cast("int")
+    measured = (expression.where(value.isNotNull() & ~F.isnan(value))
+                .join(complete_records(patients).select("patient_id"), "patient_id", "left_semi")
+                .groupBy("patient_id", "gene_id").agg(F.max(strong).alias("strong")))
+    counts = lambda name: [F.count("*").alias(name), F.sum("strong").alias(f"{name}_strong")]
+    having = (measured.join(cancer_diagnoses(patients), "patient_id")
+              .groupBy("disease", "gene_id").agg(*counts("n_with")))
+    everyone = measured.groupBy("gene_id").agg(*counts("n_all"))
+    both = having.withColumnRenamed("gene_id", "gene").join(everyone, F.col("gene").eqNullSafe(F.col("gene_id"))).select(
+        "disease", "gene_id", "n_with", "n_with_strong", (F.col("n_all") - F.col("n_with")).alias("n_without"),
+        (F.col("n_all_strong") - F.col("n_with_strong")).alias("n_without_strong"))
+    return both.withColumn("odds_ratio", F.expr(
+        "CAST(n_with_strong AS DOUBLE) * (n_without - n_without_strong)"
+        " / nullif(CAST(n_with - n_with_strong AS DOUBLE) * n_without_strong, 0D)"))

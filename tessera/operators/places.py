@@ -75,6 +75,11 @@ def _counted(photos: DataFrame, places: DataFrame, count_untagged: bool) -> Data
         "tags")
 
 
+def counted_photos(photos: DataFrame, places: DataFrame) -> DataFrame:
+    """Distinct tagged photos with the URL of their locality."""
+    return _counted(photos, places, False).distinct()
+
+
 def photo_localities(photos: DataFrame, places: DataFrame) -> DataFrame:
     """Each counted photo once, with the URL of the locality it rolls up to."""
     return _counted(photos, places, False).dropDuplicates(["photo_id"])
@@ -107,8 +112,12 @@ def locality_tag_tokens(photos: DataFrame, places: DataFrame, top: DataFrame) ->
     photos_of_top = (_counted(photos, places, False)
                      .join(top_urls, "locality_url", "left_semi")
                      .dropDuplicates(["photo_id"]))
-    exploded = photos_of_top.select("photo_id", "locality_url",
-                                    F.explode(tokens("tags")).alias("tag"))
+    return surviving_tags(photos_of_top)
+
+
+def surviving_tags(counted: DataFrame) -> DataFrame:
+    """Tag occurrences of counted photos, without years and parts of the locality's name."""
+    exploded = counted.select("photo_id", "locality_url", F.explode(tokens("tags")).alias("tag"))
     tag, url = F.col("tag"), F.col("locality_url")
     return exploded.where(~tagf.names_place(tag, url) & ~tagf.is_year(tag))
 
@@ -132,3 +141,37 @@ def top_locality_tags(top: DataFrame, tag_ranks: DataFrame) -> DataFrame:
     order = [F.desc("n_photos"), F.desc("locality_url")]
     return joined.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                          "locality", "locality_url", "n_photos", "top_tags")
+
+
+def distinctive_tags(tag_counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k tags of each locality with the greatest TF-IDF score, localities being the documents.
+
+    A tag that every locality has scores 0 and is left out. ``tag_counts`` is read three
+    times, so callers should pass a stored table.
+    """
+    n_all = tag_counts.select("locality_url").distinct().count()
+    spread = tag_counts.groupBy("tag").agg(F.count("*").alias("n_localities"))
+    score = F.round(F.col("n") * F.log(F.lit(float(n_all)) / F.col("n_localities")), 6)
+    scored = tag_counts.join(spread, "tag").withColumn("score", score).where("score > 0")
+    w = Window.partitionBy("locality_url").orderBy(F.desc("score"), F.asc("tag"))
+    return (scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("locality_url", "rank", "tag", "n", "n_localities", "score"))
+
+
+def locality_flows(photos: DataFrame, places: DataFrame) -> DataFrame:
+    """Moves between localities: neighbouring photos of one owner, in order of time, that differ in place.
+
+    An owner's photos are compared within each day, then the days' first and last photos with
+    each other, so that an owner with very many photos is spread over many tasks.
+    """
+    taken = photos.where(F.col("date_taken").isNotNull()).select("photo_id", "owner", "date_taken", "place_id").distinct()
+    located = taken.join(kept_places(places), "place_id").select(
+        "owner", F.to_date("date_taken").alias("day"), F.struct("date_taken", "photo_id").alias("at"),
+        locality_url(F.col("place_url"), F.col("place_type_id")).alias("to_url"))
+    within = located.select("owner", F.lag("to_url").over(Window.partitionBy("owner", "day").orderBy("at")).alias("from_url"),
+                            "to_url")
+    days = located.groupBy("owner", "day").agg(F.min_by("to_url", "at").alias("first"), F.max_by("to_url", "at").alias("last"))
+    between = days.select("owner", F.lag("last").over(Window.partitionBy("owner").orderBy("day")).alias("from_url"),
+                          F.col("first").alias("to_url"))
+    return (within.union(between).where("from_url != to_url").groupBy("from_url", "to_url")
+            .agg(F.count("*").alias("n_moves"), F.count_distinct("owner").alias("n_owners")))

@@ -95,6 +95,26 @@ def trimmed_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT
     return km.cluster_summary(spark, second, cents)
 
 
+def kmeans_cost(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
+                rounds: int = ROUNDS, centroids=None) -> DataFrame:
+    """Centroids and total squared distance after each k-means round, to follow convergence."""
+    pts = points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    cents = centroids if centroids is not None else km.box_seeded_centroids(spark, pts, k, seed)
+    found = km.lloyd_costs(pts, cents, rounds)
+    pts.unpersist()
+    return spark.createDataFrame(found, "round int, n_points bigint, cost double, centroids array<struct<"
+                                 "cluster_id: int, ly6c: double, cd11b: double, sca1: double>>")
+
+
+def sample_cell_populations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED,
+                            rounds: int = ROUNDS, centroids=None) -> DataFrame:
+    """How each sample's cells divide among the clusters, beside the sample's experiment."""
+    assigned, cents = _kmeans(spark, data_dir, k, seed, rounds, centroids)
+    details = read_table(spark, data_dir, "experiments").select("sample_id", "day", "subject", "kind").distinct()
+    return km.sample_populations(assigned, cents).join(details, "sample_id", "left").select(
+        "sample_id", "day", "subject", "kind", "cluster_id", "n_cells", "n_sample", "share", *cohorts.POINT_COLUMNS)
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _VALID = """valid AS (
@@ -207,3 +227,12 @@ def _trimmed_kmeans_sql(k: int = DEFAULT_K, seed: int = DEFAULT_SEED, rounds: in
 
 
 TRIMMED_KMEANS_CLUSTERS_SQL = _trimmed_kmeans_sql()
+SAMPLE_CELL_POPULATIONS_SQL = _KM_HEAD + f""",
+samples AS (SELECT sample_id, count(*) AS n_sample FROM cfinal GROUP BY sample_id),
+cells AS (SELECT sample_id, cluster_id, count(*) AS n FROM cfinal GROUP BY sample_id, cluster_id),
+details AS (SELECT DISTINCT sample_id, day, subject, kind FROM experiments)
+SELECT s.sample_id, e.day, e.subject, e.kind, c.cluster_id, coalesce(n, 0) AS n_cells, n_sample,
+  coalesce(n, 0) / n_sample AS share, c.ly6c, c.cd11b, c.sca1
+FROM samples s CROSS JOIN (SELECT * FROM {_KM_LAST} WHERE cluster_id IN (SELECT cluster_id FROM cells)) c
+LEFT JOIN cells n ON n.sample_id IS NOT DISTINCT FROM s.sample_id AND n.cluster_id = c.cluster_id
+LEFT JOIN details e ON e.sample_id = s.sample_id"""

@@ -83,6 +83,20 @@ def itemset_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.itemset_text(frequent_gene_sets(spark, data_dir))
 
 
+def ranked_gene_sets(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Frequent gene sets in order of support; also written as text lines in that order."""
+    root = output_root or scratch_path(spark, "ranked-gene-sets")
+    ranked = ops.ranked_itemsets(frequent_gene_sets(spark, data_dir))
+    write_itemsets(ranked.orderBy("rank"), new_run_folder(root))
+    return ranked
+
+
+def gene_cancer_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often patients with a cancer diagnosis express a gene strongly."""
+    return ops.gene_cancer_associations(read_table(spark, data_dir, "patients"),
+                                        read_table(spark, data_dir, "gene_expression"))
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _COHORT = """diag AS (
@@ -153,4 +167,24 @@ def itemset_roundtrip(spark: SparkSession, data_dir: str, output_root: str | Non
     return read_itemsets(spark, latest_run(spark, root))
 
 
+RANKED_GENE_SETS_SQL = f"""WITH {_SETS}
+SELECT CAST(row_number() OVER (ORDER BY support DESC, items) AS INTEGER) AS rank, items, support FROM pairs_sets"""
+GENE_CANCER_ASSOCIATIONS_SQL = f"""WITH {_COHORT},
+measured AS (
+  SELECT patient_id, gene_id, max(CASE WHEN expression_value > CAST(1250000 AS FLOAT) THEN 1 ELSE 0 END) AS strong
+  FROM gene_expression WHERE expression_value IS NOT NULL AND lower(CAST(expression_value AS VARCHAR)) <> 'nan'
+    AND patient_id IN (SELECT patient_id FROM patients
+                       WHERE drug_response IS NOT NULL AND drug_response <> '' AND diseases IS NOT NULL)
+  GROUP BY patient_id, gene_id),
+pairs AS (SELECT DISTINCT disease, gene_id FROM diag JOIN measured USING (patient_id)),
+counts AS (
+  SELECT p.disease, p.gene_id, count(*) FILTER (d.patient_id IS NOT NULL) AS n_with,
+    count(*) FILTER (d.patient_id IS NOT NULL AND strong = 1) AS n_with_strong,
+    count(*) FILTER (d.patient_id IS NULL) AS n_without,
+    count(*) FILTER (d.patient_id IS NULL AND strong = 1) AS n_without_strong
+  FROM pairs p JOIN measured m ON p.gene_id = m.gene_id
+  LEFT JOIN diag d ON d.patient_id = m.patient_id AND d.disease = p.disease GROUP BY p.disease, p.gene_id)
+SELECT *, CAST(n_with_strong * (n_without - n_without_strong) AS DOUBLE)
+  / nullif((n_with - n_with_strong) * n_without_strong, 0) AS odds_ratio FROM counts"""
+
 ITEMSET_ROUNDTRIP_SQL = f"WITH {_SETS} SELECT items, support FROM triple_sets"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.urls import name_to_url, url_to_name
 from tessera.operators import places as ops
-from tessera.session import scratch_path
+from tessera.session import ensure_checkpoint_dir, scratch_path
 from tessera.sources.tables import read_table
 from tessera.sources.text import latest_run, new_run_folder, read_count_lines, write_lines
 
@@ -71,6 +71,18 @@ def top_locality_tags(spark: SparkSession, data_dir: str, k: int = 50, n_tags: i
     return ops.top_locality_tags(top, ranks)
 
 
+def distinctive_locality_tags(spark: SparkSession, data_dir: str, n_tags: int = 10) -> DataFrame:
+    """The tags that set each locality apart from all others."""
+    ensure_checkpoint_dir(spark)
+    tags = ops.surviving_tags(ops.counted_photos(*_inputs(spark, data_dir)))
+    return ops.distinctive_tags(ops.locality_tag_counts(tags).checkpoint(), n_tags)
+
+
+def locality_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often photographers moved from one locality to another."""
+    return ops.locality_flows(*_inputs(spark, data_dir))
+
+
 def locality_name_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     urls = locality_places(spark, data_dir).select("place_url").distinct()
     named = urls.withColumn("name", url_to_name(F.col("place_url")))
@@ -143,6 +155,29 @@ SELECT CAST(row_number() OVER (ORDER BY t.n_photos DESC, t.locality_url DESC) AS
 FROM top t JOIN rendered r USING (locality_url)
 """
 
+DISTINCTIVE_LOCALITY_TAGS_SQL = "WITH " + _TAG_TOKENS.replace(
+    "WHERE c.locality_url IN (SELECT locality_url FROM top)", "") + """,
+spread AS (SELECT tag, count(*) AS n_localities FROM tag_counts GROUP BY tag),
+scored AS (
+  SELECT locality_url, tag, n, n_localities,
+    round(n * ln((SELECT count(DISTINCT locality_url) FROM tag_counts) / n_localities), 6) AS score
+  FROM tag_counts JOIN spread USING (tag))
+SELECT locality_url, CAST(row_number() OVER (PARTITION BY locality_url ORDER BY score DESC, tag) AS INTEGER) AS rank,
+  tag, n, n_localities, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+LOCALITY_FLOWS_SQL = "WITH " + _KEPT_PLACES + """,
+located AS (
+  SELECT DISTINCT ph.photo_id, ph.owner, ph.date_taken,
+    CASE WHEN k.place_type_id = '22' THEN regexp_replace(k.place_url, '/[^/]*$', '') ELSE k.place_url END AS url
+  FROM photos ph JOIN kept k ON ph.place_id = k.place_id WHERE ph.date_taken IS NOT NULL),
+steps AS (
+  SELECT owner, lag(url) OVER (PARTITION BY owner ORDER BY date_taken, photo_id) AS from_url, url AS to_url FROM located)
+SELECT from_url, to_url, count(*) AS n_moves, count(DISTINCT owner) AS n_owners
+FROM steps WHERE from_url <> to_url GROUP BY ALL
+"""
+
 PLACE_DEDUP_SQL = """
 SELECT place_id, place_type_id, place_url FROM (
   SELECT place_id, regexp_replace(place_type_id, '^\\s+|\\s+$', '', 'g') AS place_type_id, place_url,

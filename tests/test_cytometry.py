@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import sf_dir
 from tessera.operators import clustering as km
 from tessera.operators import cohorts
+from tessera.plans import cytometry
 from tessera.sources.tables import EXPERIMENTS, MEASUREMENTS
 
 
@@ -91,3 +93,19 @@ def test_trim_finds_the_cut_from_any_bracket(spark, monkeypatch, start):
     kept = sorted(r["ly6c"] for r in km.trim_outliers(assigned, 90).collect())
     monkeypatch.setattr(km.F, "percentile_approx", quantiles)
     assert kept == [float(x) for x in range(180)]
+
+
+def test_kmeans_cost_follows_the_rounds(spark):
+    d = sf_dir("sf0.001")
+    pts = np.array([tuple(r)[1:] for r in cytometry.points(spark, d).collect()])
+    rows = sorted(cytometry.kmeans_cost(spark, d, k=4, rounds=3).collect(), key=lambda r: r["round"])
+    assert [r["round"] for r in rows] == [0, 1, 2, 3]
+    for r, after in zip(rows, [*rows[1:], None]):
+        cents = np.array([tuple(c)[1:] for c in r["centroids"]])
+        squares = ((pts[:, None] - cents[None]) ** 2).sum(axis=2)
+        assert r["n_points"] == len(pts) and np.isclose(r["cost"], squares.min(axis=1).sum())
+        if after:
+            nearest = squares.argmin(axis=1)
+            want = {c["cluster_id"]: pts[nearest == i].mean(axis=0) for i, c in enumerate(r["centroids"]) if (nearest == i).any()}
+            assert {c["cluster_id"] for c in after["centroids"]} == set(want)
+            assert all(np.allclose(tuple(c)[1:], want[c["cluster_id"]]) for c in after["centroids"])

@@ -122,3 +122,22 @@ def test_forest_prediction_is_the_majority_of_its_trees(spark):
     for i, vote in enumerate(votes):
         counts = [vote.count(float(c)) for c in range(int(max(vote)) + 1)]
         assert got[i] == counts.index(max(counts))
+
+
+def test_stump_rounds_reweight_the_images(spark):
+    d = sf_dir("sf0.01")
+    rows = [r for r in images._labelled_components(spark, d).collect() if r["role"] == "train"]
+    x, y = np.array([r["components"] for r in rows]), np.array([r["label"] for r in rows])
+    w, k = np.full(len(y), 1 / len(y)), len(set(y))
+    stumps = sorted(images.stump_rounds(spark, d, rounds=4).collect(), key=lambda r: r["round"])
+    assert [s["round"] for s in stumps] == [1, 2, 3, 4]
+    for s in stumps:
+        left = x[:, s["feature"]] <= s["threshold"]
+        for side, label in ((left, s["left_label"]), (~left, s["right_label"])):
+            weights = np.bincount(y[side], w[side], minlength=10)
+            assert np.isclose(weights[label], weights.max())
+        missed = np.where(left, s["left_label"], s["right_label"]) != y
+        assert np.isclose(w[missed].sum(), s["error"])
+        assert np.isclose(s["weight"], np.log((1 - s["error"]) / s["error"]) + np.log(k - 1))
+        w = w * np.exp(s["weight"] * missed)
+        w /= w.sum()

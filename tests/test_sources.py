@@ -73,3 +73,40 @@ def test_readers_see_the_latest_finished_run_only(spark, tmp_folder):
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(text.new_run_folder(tmp_folder))
     got = text.read_count_lines(spark, text.latest_run(spark, tmp_folder), "name", "n")
     assert sorted(tuple(r) for r in got.collect()) == [("a", 2), ("b", 2)]
+
+
+def test_patient_lines(spark, tmp_folder):
+    # Made-up patient lines for the test; the last two have no drug response.
+    header = "id,age,gender,postcode,diseases,drug_response"
+    write(tmp_folder + "/p", "a.txt", f"{header}\np1,40,f,2000,thyroid id,good\np2,,,,,bad,more\r\np3,4,m,2,flu,\np4\n")
+    write(tmp_folder + "/p", "b.txt", f"{header}\np1,40,f,2000,thyroid id,good\n")
+    rows, skipped = text.read_patients(spark, tmp_folder + "/p")
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        ("p1", "thyroid id", "good"), ("p1", "thyroid id", "good"), ("p2", None, "bad")]
+    assert sorted(r[0] for r in skipped.collect()) == ["p3,4,m,2,flu,", "p4"]
+
+
+def test_expression_lines(spark, tmp_folder):
+    body = "patientid,geneid,expression_value\np1,7,1250000.05\np1,7,\np2,8,NaN\np3,x,1\np4,5,1d\np5,5\np6,99999999999,1\n"
+    write(tmp_folder + "/e", "a.txt", body)
+    rows, skipped = text.read_expression(spark, tmp_folder + "/e")
+    assert sorted((r[0], r[1], str(r[2])) for r in rows.collect()) == [
+        ("p1", 7, "1250000.0"), ("p1", 7, "None"), ("p2", 8, "nan")]
+    assert skipped.count() == 4
+
+
+def test_label_lines(spark, tmp_folder):
+    write(tmp_folder + "/l", "a.txt", "a,007\nb, NA \nc,\nd\ne,f,g\n")
+    rows, skipped = text.read_labels(spark, tmp_folder + "/l")
+    assert sorted(tuple(r) for r in rows.collect()) == [("a", "007"), ("b", " NA "), ("c", "")]
+    assert skipped.count() == 2
+
+
+def test_ranked_gene_sets_are_written_in_order(spark, tmp_folder):
+    ranked = genes.ranked_gene_sets(spark, sf_dir("sf0.001"), tmp_folder).orderBy("rank").collect()
+    lines = []
+    folder = text.latest_run(spark, tmp_folder).removeprefix("file:")
+    for name in sorted(n for n in os.listdir(folder) if n.startswith("part-")):
+        with open(os.path.join(folder, name)) as part:
+            lines += part.read().splitlines()
+    assert lines == ["\t".join(map(str, [r["support"], *r["items"]])) for r in ranked]
