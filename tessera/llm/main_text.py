@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from tessera.llm.blocks import unused_name
 from tessera.llm.labelled_pages import labelled_page
 
-# Elements whose content is never text of the page.
-SKIPPED = "script|style|noscript|template|textarea|title|svg|iframe|select|button|object|canvas|audio|video"
+# Elements whose content is never text of the page. Those of the first kind last until their end tag
+# in any case; the others are empty if their tag ends with a slash.
+RAW = "script|style|noscript|textarea|title|iframe"
+EMBEDDED = "template|svg|select|button|object|canvas|audio|video"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW}|({EMBEDDED}))(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>(?:(?(2)(?<=/>)|(?!))|.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</[^>]*>",
     re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data dfn em font i img input ins del kbd label mark nobr picture "
@@ -101,7 +103,7 @@ def leaf_blocks(html: str) -> list[tuple[str, int]]:
             if any(t == "a" for t, _ in stack):
                 linked += len(piece)
         end = token.end()
-        closing, tag, attributes = (token[2], token[3], token[4]) if token[3] else (token[5], token[6], token[7])
+        closing, tag, attributes = (token[3], token[4], token[5]) if token[4] else (token[6], token[7], token[8])
         if not tag:
             if token[1]:
                 parts.append(" ")

@@ -96,6 +96,14 @@ def test_main_text_of_unseen_layouts():
     assert extractor.text(None) == extractor.text("") == extractor.text("<p") == ""
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon name='x'></svg-icon>", "<video-js>", "<button-group></button-group>", "<svg width='9'/>",
+                                 "<svg/>", "<video src='a>b' />", "<svg><text>no</text></svg>", "<script src='a'/>no</script>",
+                                 "<BUTTON\n>no</BUTTON >"])
+def test_text_after_embedded_and_custom_elements(tag):
+    page = f"<body><div>{tag}</div><article><p>The first.</p><p>The last.</p></article>"
+    assert [text for text, _ in main_text.leaf_blocks(page)] == ["The first.", "The last."]
+
+
 @pytest.mark.parametrize("n, spread", [(0, 3), (9, 2), (900, 4), (1500, 1)])
 def test_tree_search_is_exact(n, spread):
     rng = np.random.default_rng(n)
