@@ -57,6 +57,45 @@ def test_license_places_and_suppression(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def matching(parts) -> list[str]:
+    """Texts that a parsed pattern matches, with and without each optional part."""
+    found = [""]
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL": ends = [chr(value)]
+            case "NOT_LITERAL": ends = ["x"]
+            case "IN": ends = [chr(v if str(k) == "LITERAL" else v[0]) for k, v in value]
+            case "BRANCH": ends = [text for branch in value[1] for text in matching(branch)]
+            case "SUBPATTERN": ends = matching(value[-1])
+            case "MAX_REPEAT": ends = [""] * (value[0] == 0) + matching(value[2])
+            case "ASSERT": ends = matching(value[1]) if value[0] < 0 else [""]
+        found = [a + b for a in found for b in ends]
+    return found
+
+
+def test_license_rules_pass_their_own_keywords():
+    rules = licenses.signature_rules()
+    for rule in rules:
+        for text in matching(re._parser.parse(rule["pattern"])):
+            assert any(f" {k}" in f" {text}" for k in rule["keyword"].split("|")), (rule, text)
+    assert len(licenses.NAMES) + len(licenses.SHORT_NAMES) + len(licenses.SENTENCES) + len(" ".join(licenses.SPDX.values()).split()) > 250
+
+
+def test_licenses_by_identifier_short_name_and_text(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC\nimport zlib": "isc", "# SPDX-License-Identifier: Zlib": "zlib",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause": "apache-2,bsd-3-clause,mit",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2", "It is licensed under MIT.": "mit", "released under the terms of the ISC": "isc",
+        "0BSD": "0bsd", "the Zero-Clause BSD license": "0bsd", "licensed under the GPL, version 3": "gpl-3",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software": "mit",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided": "isc",
+        "He came mit Isc and bsd; permission is hereby asked": "",
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {list(texts)[r.doc_id]: r.labels for r in found.collect()} == texts
+
+
 def test_best_paths_are_best():
     rng = np.random.default_rng(1)
     first = np.concatenate([[0], np.cumsum(rng.integers(0, 6, 20))])
