@@ -297,15 +297,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
      .write.parquet(path))
     prepared = spark.read.schema(PREPARED).parquet(path)
 
-    keys = prepared.where("size(keys) > 0").select("id", F.explode("keys").alias("key"))
+    # From here to the end a set is known by its key: ids can be missing, or shared by different texts.
+    node = F.col("set_key").alias("id")
+    keys = prepared.where("size(keys) > 0").select(node, F.explode("keys").alias("key"))
     heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("docs")).where("docs > 1")
     parts = connected_components(keys.join(heads, "key").select("id", "head"), "id", "head").toDF("id", "part")
-    sets = prepared.where("shingles is not null").select("id", "n_shingles", "shingles")
-    groups = connected_components(_all_links(parts, keys, sets, percent, chunk_docs), "a", "b")
+    sets = prepared.where("shingles is not null").select(node, "n_shingles", "shingles")
+    groups = connected_components(_all_links(parts, keys, sets, percent, chunk_docs), "a", "b").toDF("set_key", "component")
 
-    named = (prepared.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("node"))
-             .join(groups, "node", "left")
-             .select("set_key", F.coalesce("component", "node").alias("component_id")))
+    least = prepared.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("least"))
+    members = least.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    named = (members.join(members.groupBy("component").agg(F.min("least").alias("component_id")), "component")
+             .select("set_key", "component_id"))
     found = prepared.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
     known = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
     return found.select(known("id").alias(doc_id), "n_shingles",

@@ -125,6 +125,15 @@ def test_empty_tables_and_missing_ids(spark):
     assert {tuple(r) for r in near_duplicate_groups(rows).collect()} == {(None, 16, 4), (4, 16, 4), (None, 0, None)}
 
 
+def test_texts_without_an_id_of_their_own_do_not_connect_others(spark):
+    text = lambda tag, end: " ".join(f"{tag}{i}" for i in range(60)) + end
+    rows = [(None, text("a", ""), 0, ""), (None, text("b", ""), 0, ""), (1, text("a", " x"), 0, ""), (2, text("b", " x"), 0, ""),
+            (9, text("c", ""), 0, ""), (9, text("d", ""), 0, ""), (3, text("c", " x"), 0, ""), (4, text("d", " x"), 0, "")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r.doc_id or 0, r.component_id) for r in found.collect()) == [
+        (0, 1), (0, 2), (1, 1), (2, 2), (3, 3), (4, 4), (9, 3), (9, 4)]
+
+
 def test_kept_digest_of_the_job(spark, tmp_folder):
     from tessera.llm.repeated_passages import repeated_passages
     spark.createDataFrame([(1, " a  b\tc ", 0, ""), (2, None, 0, "")], SCHEMA).write.parquet(f"{tmp_folder}/documents.parquet")
