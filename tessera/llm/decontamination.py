@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 FUNCTIONS = 24
 BROADCAST_ROWS = 200_000
+# Scripts written without spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 
 
 def _words(text: str) -> Column:
-    """Lower-case runs of letters and digits."""
-    cleaned = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+    """Lower-case runs of letters and digits; in scripts without spaces, each letter is a word."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"[{UNSPACED}]", " $0 ")
+    cleaned = F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " ")
     return F.split(F.trim(cleaned), " ")
 
 
@@ -41,21 +44,25 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, s
     """(``doc_id``, ``item_id``, n_shingles, n_found) for each item that a document contains.
 
     An item is contained if at least ``share`` of its distinct shingles occur in the document.
-    Case, punctuation and spacing make no difference. Items with fewer than
-    ``shingle_words`` words, null texts and rows without an id match nothing. Repeated rows
-    count once.
+    Case, punctuation and spacing make no difference. An item with fewer than
+    ``shingle_words`` words is one shingle: the document must have all its words in a row.
+    Texts without a word and rows without an id match nothing. Repeated rows count once.
     """
-    known = (items.where(F.col(item_id).isNotNull()).select(F.col(item_id).alias("item"), _words(item_text).alias("words"))
-             .select("item", F.array_distinct(_shingles("words", shingle_words)).alias("shingles"))
-             .where("size(shingles) > 0"))
+    worded = (items.where(F.col(item_id).isNotNull()).select(F.col(item_id).alias("item"), _words(item_text).alias("words"))
+              .where("words[0] != ''"))
+    lengths = [r[0] for r in worded.select(F.least(F.size("words"), F.lit(shingle_words))).distinct().collect()]
+    longest = F.coalesce(*(_shingles("words", n) for n in range(shingle_words, 0, -1)))
+    known = worded.select("item", F.array_distinct(longest).alias("shingles"))
     least = F.array_distinct(F.array(*(
         F.array_min(F.transform("shingles", lambda s, i=i: F.struct(F.xxhash64(s, F.lit(i)).alias("value"), s.alias("shingle"))))["shingle"]
         for i in range(FUNCTIONS))))
     signature = F.when(F.size("shingles") <= FUNCTIONS, F.col("shingles")).otherwise(least)
     searched = known.select(F.explode(signature).alias("shingle")).distinct()
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+    none = F.array().cast("array<bigint>")
+    every_length = F.concat(none, *(F.coalesce(_shingles("words", n), none) for n in sorted(lengths)))
     in_docs = lambda rows: rows.select("doc", _words("text").alias("words")).select(
-        "doc", F.explode(_shingles("words", shingle_words)).alias("shingle"))
+        "doc", F.explode(every_length).alias("shingle"))
     candidates = in_docs(texts).join(_small(searched, BROADCAST_ROWS), "shingle", "left_semi").select("doc").distinct()
     every = known.select("item", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle")).distinct()
     return (in_docs(texts.join(candidates, "doc", "left_semi")).join(_small(every, BROADCAST_ROWS), "shingle")

@@ -43,6 +43,16 @@ def test_contained_items(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 10), (2, 10), (6, 10), (7, 13)}
 
 
+def test_contained_items_without_spaces_and_short_ones(spark):
+    chinese, thai = "请问下列哪一个城市是法国的首都", "เมืองหลวงของประเทศฝรั่งเศสคือเมืองใด"
+    docs = [(1, f"前面还有别的文字{chinese}后面也有"), (2, f"ก่อน{thai}หลัง"), (3, "So: what is LOVE?"), (4, "what love is"), (5, "法国"), (6, None),
+            (7, "love")]
+    items = [(10, chinese), (11, thai), (12, "What is love"), (13, "法国"), (14, "?!"), (15, "")]
+    found = decontamination.contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 10), (2, 11), (3, 12), (1, 13), (5, 13)}
+
+
 def test_license_places_and_suppression(spark):
     texts = ["Released under the MIT License.", "x cc-by-nc CC BY NC; Apache license, version 2.0", None, "", "mit der Zeit",
              "Creative Commons Attribution-NonCommercial-ShareAlike", "under the mit license under the mit license",
