@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ UNDETERMINED = "und"
 BUCKET_BITS = 16
 GRAMS = (2, 3, 4)
 CHARACTERS = 0x30000
+SLICE_BYTES = 4 << 20
+PIECE_CHARS = 1 << 19
 
 # First code point of each range, and its script.
 SCRIPTS = [
@@ -146,6 +149,26 @@ def best_paths(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndar
     return path
 
 
+def _pieces(texts: list[str]) -> Iterator[list[tuple[int, int, int]]]:
+    """Batches of (text, start, end), of about ``PIECE_CHARS`` characters each, that cut no word."""
+    batch, size = [], 0
+    for i, text in enumerate(texts):
+        start = 0
+        while start < len(text) or not start:
+            end = min(len(text), start + PIECE_CHARS)
+            while end < len(text) and text[end - 1].isalpha():
+                end += 1
+            batch.append((i, start, end))
+            size += end - start
+            if size >= PIECE_CHARS:
+                yield batch
+                batch, size = [], 0
+            if end == len(text):
+                break
+            start = end
+    yield batch
+
+
 def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 12.0) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``spans``; taken names get an underscore.
 
@@ -157,27 +180,25 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", p
 
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t or "" for t in batch.column(text).to_pylist()]
-        parts, scores, size = [], [], 0
-        cuts = [0]
-        for i, t in enumerate(texts):
-            size += len(t)
-            if size > 1 << 20 or i == len(texts) - 1:
-                cuts.append(i + 1)
-                size = 0
-        for a, b in zip(cuts, cuts[1:]):
-            parts.append(_Letters(texts[a:b]))
-            scores.append(model.word_scores(parts[-1]))
-        counts = np.concatenate([np.diff(p.first) for p in parts])
+        # Pieces of texts are scored in turn, so that only words stay in memory, not characters.
+        scores, begins, lengths, counts = [], [], [], np.zeros(len(texts), np.int64)
+        for pieces in _pieces(texts):
+            words = _Letters([texts[i][a:b] for i, a, b in pieces])
+            scores.append(model.word_scores(words))
+            number, offset = (np.array([piece[k] for piece in pieces]) for k in (0, 1))
+            in_piece = np.diff(words.first)
+            begins.append(words.starts + np.repeat(offset - words.text_starts[:-1], in_piece))
+            lengths.append(words.ends - words.starts)
+            np.add.at(counts, number, in_piece)
         first = np.concatenate([[0], np.cumsum(counts)])
         path = best_paths(np.concatenate(scores), first, penalty)
-        sizes = np.concatenate([p.ends - p.starts for p in parts])
+        begin, sizes = np.concatenate(begins), np.concatenate(lengths)
         doc = np.repeat(np.arange(len(texts)), counts)
         states = len(model.languages)
         letters = np.bincount(doc * states + path, weights=sizes, minlength=len(texts) * states).reshape(-1, states)
         total = letters.sum(axis=1)
         best = letters.argmax(axis=1)
         found = [model.languages[i] if n else UNDETERMINED for i, n in zip(best, total)]
-        begin = np.concatenate([p.starts - np.repeat(p.text_starts[:-1], np.diff(p.first)) for p in parts])
         new = np.ones(len(path), bool)
         new[1:] = (path[1:] != path[:-1]) | (doc[1:] != doc[:-1])
         at = np.flatnonzero(new)
@@ -192,8 +213,10 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", p
 
     def label_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                yield label(batch.slice(start, 4096))
+            sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                yield label(batch.slice(a, b - a))
 
     added = f"{names[0]} string, {names[1]} double, {names[2]} array<struct<start int, end int, lang string>>"
     return docs.mapInArrow(label_all, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), added]))
