@@ -187,7 +187,7 @@ def _by_size(parts: DataFrame, sizes: DataFrame, percent: int, chunk_docs: int)
                     .alias("size_class")))
 
 
-def _all_links(parts: DataFrame, keys: DataFrame, sets: DataFrame, percent: int, chunk_docs: int) -> DataFrame:
+def _all_links(parts: DataFrame, key_lists: DataFrame, sets: DataFrame, percent: int, chunk_docs: int) -> DataFrame:
     """Links among the documents of each candidate ``part``.
 
     Documents are dealt to chunks by their ids alone, so that their shingles are joined once.
@@ -208,8 +208,10 @@ def _all_links(parts: DataFrame, keys: DataFrame, sets: DataFrame, percent: int,
     groups = connected_components(links, "a", "b").toDF("id", "component")
     grouped = large.join(groups, "id", "left").select(*part, "id", F.coalesce("component", "id").alias("group"))
 
-    # Similar documents have a key in common: only keys that several groups have can link more.
-    held = keys.join(grouped, "id")
+    # Similar documents have a key in common: only keys that several groups have can link more,
+    # and a part that is one group by now needs no second look.
+    apart = grouped.groupBy(part).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select(part)
+    held = grouped.join(apart, part).join(key_lists, "id").select(*part, "id", "group", F.explode("keys").alias("key"))
     open_keys = (held.groupBy("size_class", "key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                  .where("low < high").select("size_class", "key"))
     open_docs = held.join(open_keys, ["size_class", "key"]).select(*part, "id", "group").distinct().checkpoint()
@@ -299,11 +301,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     # From here to the end a set is known by its key: ids can be missing, or shared by different texts.
     node = F.col("set_key").alias("id")
-    keys = prepared.where("size(keys) > 0").select(node, F.explode("keys").alias("key"))
+    key_lists = prepared.where("size(keys) > 0").select(node, "keys")
+    keys = key_lists.select("id", F.explode("keys").alias("key"))
     heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("docs")).where("docs > 1")
     parts = connected_components(keys.join(heads, "key").select("id", "head"), "id", "head").toDF("id", "part")
     sets = prepared.where("shingles is not null").select(node, "n_shingles", "shingles")
-    groups = connected_components(_all_links(parts, keys, sets, percent, chunk_docs), "a", "b").toDF("set_key", "component")
+    groups = connected_components(_all_links(parts, key_lists, sets, percent, chunk_docs), "a", "b").toDF("set_key", "component")
 
     least = prepared.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("least"))
     members = least.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
