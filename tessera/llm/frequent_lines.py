@@ -75,8 +75,15 @@ class LineRuns:
             self._write(_summed(merged), level)
 
     def frequent(self) -> DataFrame:
-        """Keys of the lines that ``enough`` documents have."""
-        return _summed(self._read(sum(self.levels, []))).where(F.col("n_docs") >= self.enough).select(*KEY)
+        """Keys of the lines that ``enough`` documents have, as a table of its own.
+
+        Being stored, it has a known size: Spark broadcasts it if it is small, and otherwise
+        splits the documents of a very common line over several tasks.
+        """
+        path = f"{self.folder}/frequent-{self.written}"
+        _summed(self._read(sum(self.levels, []))).where(F.col("n_docs") >= self.enough).write.parquet(path)
+        self.written += 1
+        return self.spark.read.schema(RUN).parquet(path).select(*KEY)
 
     def _read(self, runs: list[str]) -> DataFrame:
         return reduce(DataFrame.unionByName, [self.spark.read.schema(RUN).parquet(run) for run in runs])
