@@ -6,7 +6,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from tessera.operators import boosting, features, learners
+from tessera.operators import boosting, convolution, features, learners, metrics
 from tessera.plans import images
 
 
@@ -141,3 +141,41 @@ def test_stump_rounds_reweight_the_images(spark):
         assert np.isclose(s["weight"], np.log((1 - s["error"]) / s["error"]) + np.log(k - 1))
         w = w * np.exp(s["weight"] * missed)
         w /= w.sum()
+
+
+def test_convolution_gradients_match_numerical_ones():
+    rng = np.random.default_rng(4)
+    layers = convolution.shapes(side=22, filters=(2, 3, 4), hidden=(6, 5), classes=3)
+    weights = [w.astype(float) + rng.normal(0, 0.05, w.shape) for w in convolution.initial_weights(layers, 1)]
+    x, labels = rng.random((4, 22, 22, 3)), np.array([0, 2, 1, 2])
+    loss = lambda: -np.log(convolution.forward(weights, x)[0][range(4), labels]).mean()
+    for w, gradient in zip(weights, convolution.loss_gradients(weights, x, labels)):
+        for at in {tuple(rng.integers(0, w.shape)) for _ in range(12)} | {(w.shape[0] - 1, 0)}:
+            kept, step = w[at], 1e-6
+            w[at] = kept + step
+            above = loss()
+            w[at] = kept - step
+            assert np.isclose(gradient[at], (above - loss()) / (2 * step), atol=1e-6)
+            w[at] = kept
+
+
+def test_convolutional_training_tells_images_apart(spark):
+    """Made-up images of two kinds, red or blue; two parts are trained and averaged."""
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(96):
+        image = rng.integers(0, 90, (3, 32, 32))
+        image[2 * (i % 2)] += 150
+        rows.append((i, image.ravel().tolist(), i % 2))
+    data = spark.createDataFrame(rows, "image_id long, pixels array<short>, label int")
+    weights = convolution.train_convolutional(data.where("image_id < 72"), epochs=12, batch=6, rate=0.03, parts=2, classes=2)
+    scored = convolution.class_probabilities(data.where("image_id >= 72"), weights).collect()
+    assert sum(r["prediction"] == r["label"] for r in scored) >= 22
+    assert all(abs(sum(r["probabilities"]) - 1) < 1e-9 for r in scored)
+
+
+def test_log_loss_by_hand(spark):
+    """Two rows with likelihoods 1/2 and 1/4: the mean of ln 2 and ln 4."""
+    rows = spark.createDataFrame([(0, [0.5, 0.5], 0), (1, [0.75, 0.25], 0)], "label int, probability array<double>, prediction int")
+    found = metrics.log_loss(rows, with_accuracy=True).first()
+    assert found["loss"] == pytest.approx(1.5 * np.log(2), abs=1e-12) and found["accuracy"] == 0.5
