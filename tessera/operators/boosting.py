@@ -7,8 +7,8 @@ number of groups is bounded by positions x distinct values, not by the rows.
 Boosting bins every feature once at approximate quantiles and persists the bins.
 Each round is one weighted histogram aggregate over (feature, bin, label), which
 combines map-side and returns at most features x bins x classes rows; the driver
-picks the stump from it. Weights are updated by a column expression and the weight
-table is checkpointed every few rounds to keep the lineage short.
+picks the stump from it. The logarithm of each row's weight is a column that every round
+updates with its own stump; the table is checkpointed every few rounds.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.sql import double_array, double_literal
 
+CHECKPOINT_ROUNDS = 10
+
 
 def best_stump(train: DataFrame, col: str = "features", label: str = "label") -> DataFrame:
     """The (position, threshold) rule with the fewest misclassified rows, equal weights.
@@ -91,19 +93,13 @@ def _stump_from_histogram(rows, edges, classes):
     return best, total
 
 
-def _log_weight_sql(stumps: list[dict]) -> str:
-    """log of each row's normalised SAMME weight after the given rounds, as SQL text.
+def _log_weight_change(stump: dict) -> Column:
+    """What a round adds to each row's log weight.
 
-    Round t multiplies a misclassified row's weight by exp(alpha_t) and divides every
-    weight by Z_t, so log w = sum_t (alpha_t * [missed at t] - log Z_t). Written in
-    closed form the weights need no table of their own: each round reads the
-    persisted bins and this one projection, and the lineage never grows.
+    A misclassified row's weight is multiplied by exp(alpha), and every weight divided by Z.
     """
-    if not stumps:
-        return "CAST(0 AS DOUBLE)"
-    terms = [f"IF(IF(bins[{s['feature']}] <= {s['bin']}, {s['left_index']}, {s['right_index']}) <> y, "
-             f"{double_literal(s['alpha'])}, CAST(0 AS DOUBLE)) - {double_literal(s['log_z'])}" for s in stumps]
-    return " + ".join(f"({t})" for t in terms)
+    side = F.when(F.get("bins", F.lit(stump["feature"])) <= stump["bin"], stump["left_index"]).otherwise(stump["right_index"])
+    return F.when(side != F.col("y"), F.lit(stump["alpha"] - stump["log_z"])).otherwise(F.lit(-stump["log_z"]))
 
 
 def samme_fit(train: DataFrame, col: str, label: str = "label", rounds: int = 100,
@@ -118,11 +114,11 @@ def samme_fit(train: DataFrame, col: str, label: str = "label", rounds: int = 10
                           (F.array_position(cls, F.col(label)) - 1).cast("int").alias("y"))
     # Written once to the checkpoint folder: every round rereads it, and a lost
     # executor costs a reread instead of a recomputation of the features.
-    binned = binned.checkpoint(eager=True)
+    binned = binned.withColumn("log_weight", F.lit(0.0)).checkpoint(eager=True)
     n = binned.count()
     stumps = []
-    for _ in range(rounds):
-        weighted = binned.select("bins", "y", F.expr(f"exp({_log_weight_sql(stumps)}) / {n}").alias("w"))
+    for number in range(1, rounds + 1):
+        weighted = binned.select("bins", "y", (F.exp("log_weight") / n).alias("w"))
         hist = (weighted.select(F.posexplode("bins").alias("f", "b"), "y", "w")
                 .groupBy("f", "b", "y").agg(F.sum("w").alias("w")).collect())
         best, total = _stump_from_histogram(hist, edges, list(range(k)))
@@ -140,6 +136,9 @@ def samme_fit(train: DataFrame, col: str, label: str = "label", rounds: int = 10
         # Normalising constant of the update, for weights that sum to one before it.
         log_z = math.log((1.0 - err) + err * math.exp(alpha)) + math.log(total)
         stumps.append(dict(stump, alpha=alpha, log_z=log_z))
+        binned = binned.withColumn("log_weight", F.col("log_weight") + _log_weight_change(stumps[-1]))
+        if number % CHECKPOINT_ROUNDS == 0:
+            binned = binned.checkpoint(eager=True)
     return stumps
 
 

@@ -2,25 +2,19 @@
 
 Scale notes
 -----------
-* Level-wise mining keeps, per transaction, the frequent (k-1)-sets it contains and
-  extends each with larger frequent items of the same transaction. Both sides of that
-  equi-join are keyed by the transaction, and the (transaction, item) side is
-  hash-partitioned once and persisted, so later levels reuse its partitioning.
-  Supports are counted with ``groupBy(items).count()``, which combines map-side: the
-  shuffle carries at most one row per distinct itemset and task.
-* Each itemset is generated exactly once per transaction (items only grow in
-  ascending order), so ``count(*)`` is the number of distinct transactions.
+* A transaction becomes one sorted array of items, and equal ones one row with a count;
+  ``patterns`` then mines them without joining on the transaction.
 * Frequent sets never go to the driver; only each level's row count does, to stop
   at the first empty level.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokens
+from tessera.operators.patterns import frequent_patterns
 
 CANCER_MARKERS = ("breast-cancer", "prostate-cancer", "pancreatic-cancer", "leukemia", "lymphoma")
 STRONG_THRESHOLD = 1250000
@@ -88,42 +82,10 @@ def frequent_itemsets(baskets: DataFrame, threshold: int, max_size: int | None =
                       txn: str = "patient_id", item: str = "gene_id") -> DataFrame:
     """All itemsets of 1..max_size items (None: any size) with support >= threshold.
 
-    Returns (items sorted ascending, size, support). Levels stop at the first empty one.
+    Returns (items sorted ascending, size, support).
     """
-    pairs = baskets.select(F.col(txn).alias("_t"), F.col(item).alias("_i")).distinct()
-    level1 = pairs.groupBy("_i").agg(F.count("*").alias("support")).where(F.col("support") >= threshold)
-    level1 = level1.persist(StorageLevel.MEMORY_AND_DISK)
-    results = [level1.select(F.array("_i").alias("items"), F.lit(1).alias("size"), "support")]
-    if level1.isEmpty() or max_size == 1:
-        return results[0]
-    # Transactions restricted to frequent items, partitioned by transaction once.
-    live = (pairs.join(level1.select("_i"), "_i", "left_semi")
-            .repartition("_t").persist(StorageLevel.MEMORY_AND_DISK))
-    prev = live.select("_t", F.array("_i").alias("items"))
-    size = 1
-    spent = []
-    while max_size is None or size < max_size:
-        size += 1
-        cand = (prev.join(live, "_t")
-                .where(F.col("_i") > F.element_at("items", -1))
-                .select("_t", F.concat("items", F.array("_i")).alias("items")))
-        cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
-        freq = (cand.groupBy("items").agg(F.count("*").alias("support"))
-                .where(F.col("support") >= threshold)
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        empty = freq.isEmpty()
-        # The previous level's candidates were only needed to build this level.
-        for df in spent:
-            df.unpersist()
-        spent = [cand]
-        if empty:
-            break
-        results.append(freq.select("items", F.lit(size).alias("size"), "support"))
-        prev = cand.join(freq.select("items"), "items", "left_semi")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    sets = baskets.groupBy(txn).agg(F.array_sort(F.collect_set(item)).alias("items"))
+    return frequent_patterns(sets, threshold, max_size)
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.0) -> DataFrame:

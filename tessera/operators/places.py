@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tessera.functions import tags as tagf
 from tessera.functions.text import has_visible_char, strip, tokens
 from tessera.functions.urls import LOCALITY, NEIGHBOURHOOD, locality_url, url_to_name
+from tessera.operators.patterns import frequent_patterns
 
 LOCALITY_TYPES = (LOCALITY, NEIGHBOURHOOD)
 
@@ -158,20 +159,41 @@ def distinctive_tags(tag_counts: DataFrame, k: int = 10) -> DataFrame:
             .select("locality_url", "rank", "tag", "n", "n_localities", "score"))
 
 
+def located_photos(photos: DataFrame, places: DataFrame) -> DataFrame:
+    """Distinct photos with a time and a locality: owner, day, ``at`` (their order) and url."""
+    taken = photos.where(F.col("date_taken").isNotNull()).select("photo_id", "owner", "date_taken", "place_id").distinct()
+    return taken.join(kept_places(places), "place_id").select(
+        "owner", F.to_date("date_taken").alias("day"), F.struct("date_taken", "photo_id").alias("at"),
+        locality_url(F.col("place_url"), F.col("place_type_id")).alias("url"))
+
+
 def locality_flows(photos: DataFrame, places: DataFrame) -> DataFrame:
     """Moves between localities: neighbouring photos of one owner, in order of time, that differ in place.
 
     An owner's photos are compared within each day, then the days' first and last photos with
     each other, so that an owner with very many photos is spread over many tasks.
     """
-    taken = photos.where(F.col("date_taken").isNotNull()).select("photo_id", "owner", "date_taken", "place_id").distinct()
-    located = taken.join(kept_places(places), "place_id").select(
-        "owner", F.to_date("date_taken").alias("day"), F.struct("date_taken", "photo_id").alias("at"),
-        locality_url(F.col("place_url"), F.col("place_type_id")).alias("to_url"))
-    within = located.select("owner", F.lag("to_url").over(Window.partitionBy("owner", "day").orderBy("at")).alias("from_url"),
-                            "to_url")
-    days = located.groupBy("owner", "day").agg(F.min_by("to_url", "at").alias("first"), F.max_by("to_url", "at").alias("last"))
+    located = located_photos(photos, places)
+    within = located.select("owner", F.lag("url").over(Window.partitionBy("owner", "day").orderBy("at")).alias("from_url"),
+                            F.col("url").alias("to_url"))
+    days = located.groupBy("owner", "day").agg(F.min_by("url", "at").alias("first"), F.max_by("url", "at").alias("last"))
     between = days.select("owner", F.lag("last").over(Window.partitionBy("owner").orderBy("day")).alias("from_url"),
                           F.col("first").alias("to_url"))
     return (within.union(between).where("from_url != to_url").groupBy("from_url", "to_url")
             .agg(F.count("*").alias("n_moves"), F.count_distinct("owner").alias("n_owners")))
+
+
+def frequent_tours(photos: DataFrame, places: DataFrame, min_owners: int = 100) -> DataFrame:
+    """Lists of two or more localities that at least ``min_owners`` owners visit in that order.
+
+    Only localities with enough owners can be part of a tour, and of an owner's photos in one
+    place on one day only the first matters, so an owner's walk is one short array.
+    """
+    located = located_photos(photos, places)
+    visited = located.select("owner", "url").distinct().groupBy("url").count().where(F.col("count") >= min_owners)
+    before = F.lag("url").over(Window.partitionBy("owner", "day").orderBy("at"))
+    moved = (located.join(visited, "url", "left_semi").withColumn("before", before)
+             .where(F.col("before").isNull() | (F.col("before") != F.col("url"))))
+    walks = moved.groupBy("owner").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("at", "url"))), lambda stop: stop["url"]).alias("items"))
+    return frequent_patterns(walks, min_owners).where("size >= 2").select(F.col("items").alias("tour"), F.col("support").alias("n_owners"))

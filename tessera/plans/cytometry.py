@@ -12,7 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import clustering as km
-from tessera.operators import cohorts
+from tessera.operators import cohorts, distributions
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 DEFAULT_K = 10
@@ -38,6 +39,16 @@ def researcher_measurement_counts(spark: SparkSession, data_dir: str) -> DataFra
     return cohorts.researcher_measurement_counts(researcher_samples(spark, data_dir))
 
 
+def marker_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each marker's values are distributed in every sample and for every researcher.
+
+    The summaries of the samples are stored; researchers' are merged from them.
+    """
+    path = scratch_path(spark, "marker-summaries")
+    distributions.marker_summaries(valid_measurements(spark, data_dir)).write.parquet(path)
+    return distributions.marker_distributions(spark.read.parquet(path), read_table(spark, data_dir, "experiments"))
+
+
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.valid_points(read_table(spark, data_dir, "measurements"))
 

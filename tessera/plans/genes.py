@@ -8,8 +8,10 @@ over the N transactions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import itemsets as ops
+from tessera.operators.distributions import rank_sum_test
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 from tessera.sources.text import latest_run, new_run_folder, read_itemsets, write_itemsets
@@ -97,6 +99,17 @@ def gene_cancer_associations(spark: SparkSession, data_dir: str) -> DataFrame:
                                         read_table(spark, data_dir, "gene_expression"))
 
 
+def responder_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes whose expression differs between patients who respond well and poorly to their drug."""
+    responses = (read_table(spark, data_dir, "patients").where(F.col("drug_response").isin("good", "poor"))
+                 .select("patient_id", (F.col("drug_response") == "good").alias("good")).distinct())
+    value = F.col("expression_value")
+    strongest = (read_table(spark, data_dir, "gene_expression").where(value.isNotNull() & ~F.isnan(value))
+                 .groupBy("patient_id", "gene_id").agg(F.max(value).alias("value")))
+    return (rank_sum_test(strongest.join(responses, "patient_id"), "gene_id", "value", "good")
+            .withColumnsRenamed({"n_first": "n_good", "n_second": "n_poor"}))
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _COHORT = """diag AS (

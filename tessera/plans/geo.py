@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.urls import name_to_url, url_to_name
 from tessera.operators import places as ops
+from tessera.operators.graphs import walk_shares
+from tessera.operators.hot_spots import hot_spots
 from tessera.session import ensure_checkpoint_dir, scratch_path
 from tessera.sources.tables import read_table
 from tessera.sources.text import latest_run, new_run_folder, read_count_lines, write_lines
@@ -83,6 +85,22 @@ def locality_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.locality_flows(*_inputs(spark, data_dir))
 
 
+def frequent_tours(spark: SparkSession, data_dir: str, min_owners: int = 100) -> DataFrame:
+    """Lists of localities that many photographers visit in the same order."""
+    return ops.frequent_tours(*_inputs(spark, data_dir), min_owners)
+
+
+def locality_ranking(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """Localities by the share of time that a traveller following photographers' moves spends there."""
+    shares = walk_shares(locality_flows(spark, data_dir), "from_url", "to_url", "n_moves", damping)
+    return shares.select(F.col("node").alias("locality_url"), "score")
+
+
+def photo_hot_spots(spark: SparkSession, data_dir: str, radius_km: float = 25.0, min_photos: int = 100) -> DataFrame:
+    """Areas where photos lie densely, whatever locality they belong to."""
+    return hot_spots(*_inputs(spark, data_dir), radius_km, min_photos)
+
+
 def locality_name_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     urls = locality_places(spark, data_dir).select("place_url").distinct()
     named = urls.withColumn("name", url_to_name(F.col("place_url")))

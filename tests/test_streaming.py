@@ -4,9 +4,11 @@ import os
 import shutil
 
 from conftest import sf_dir
+from oracle import assert_same
 from tessera.plans import cytometry, geo
 from tessera.sources.tables import read_table
 from tessera.streaming import counts as streams
+from tessera.streaming import trips
 
 
 def split_table(spark, table, folder, parts):
@@ -47,3 +49,19 @@ def test_locality_counts_with_repeated_photos(spark, tmp_folder):
     got = sorted(tuple(r) for r in streams.current_locality_counts(spark, out).collect())
     want = sorted(tuple(r) for r in geo.locality_photo_counts(spark, sf_dir("sf0.01")).collect())
     assert got == want
+
+
+def test_trips_in_any_order(spark, tmp_folder):
+    """Files in random order over several runs, one of them twice, give the trips of the whole table."""
+    files = split_table(spark, "photos", tmp_folder, 5)
+    source = tmp_folder + "/source"
+    os.makedirs(source)
+    places = read_table(spark, sf_dir("sf0.01"), "places")
+    ckpt, out = tmp_folder + "/ckpt", tmp_folder + "/out"
+    for some in (files[3:], files[:3]):
+        for f in some:
+            shutil.copy(f, source)
+        trips.trips_stream(spark, source, places, ckpt, out, max_files_per_trigger=2).awaitTermination()
+    shutil.copy(files[0], os.path.join(source, "again-" + os.path.basename(files[0])))
+    trips.trips_stream(spark, source, places, ckpt, out).awaitTermination()
+    assert_same(trips.current_trips(spark, out), sf_dir("sf0.01"), trips.PHOTOGRAPHER_TRIPS_SQL)
