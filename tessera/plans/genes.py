@@ -7,11 +7,13 @@ over the N transactions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import itemsets as ops
 from tessera.operators.distributions import rank_sum_test
+from tessera.operators.modules import correlations, modules
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 from tessera.sources.text import latest_run, new_run_folder, read_itemsets, write_itemsets
@@ -110,6 +112,22 @@ def responder_genes(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumnsRenamed({"n_first": "n_good", "n_second": "n_poor"}))
 
 
+def gene_modules(spark: SparkSession, data_dir: str, min_patients: int = 30, min_correlation: float = 0.2) -> DataFrame:
+    """Genes that are expressed together across patients, grouped into modules."""
+    value = F.col("expression_value").cast("double")
+    strongest = (read_table(spark, data_dir, "gene_expression").where(F.abs(value) < float("inf"))
+                 .groupBy("patient_id", "gene_id").agg(F.max(value).alias("value")).persist(StorageLevel.MEMORY_AND_DISK))
+    genes = [r[0] for r in strongest.select("gene_id").distinct().orderBy("gene_id").collect()]
+    found = correlations(strongest, "patient_id", "gene_id", "value").where((F.col("n") >= min_patients) & (F.col("r") >= min_correlation))
+    links = [(r["a"], r["b"], r["r"]) for r in found.orderBy("a", "b").collect()]
+    strongest.unpersist()
+    weights = dict.fromkeys(genes, 0.0)
+    for a, b, weight in links:
+        weights[a] += weight
+        weights[b] += weight
+    return spark.createDataFrame([(g, m, weights[g]) for g, m in modules(links, genes).items()], "gene_id int, module int, link_weight double")
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _COHORT = """diag AS (

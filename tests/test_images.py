@@ -179,3 +179,24 @@ def test_log_loss_by_hand(spark):
     rows = spark.createDataFrame([(0, [0.5, 0.5], 0), (1, [0.75, 0.25], 0)], "label int, probability array<double>, prediction int")
     found = metrics.log_loss(rows, with_accuracy=True).first()
     assert found["loss"] == pytest.approx(1.5 * np.log(2), abs=1e-12) and found["accuracy"] == 0.5
+
+
+def test_boosting_report_follows_from_its_rounds(spark):
+    """The report of the test batch, worked out again from the fitted stumps by plain votes."""
+    d, rounds = sf_dir("sf0.01"), 12
+    stumps = images.stump_rounds(spark, d, rounds).orderBy("round").collect()
+    assert len(stumps) == rounds
+    labels = {r["image_id"]: r["label"] for r in features.image_roles(images._images(spark, d)).collect()}
+    pairs = []
+    for row in images.pca_project(spark, d).where("role = 'test'").collect():
+        votes = [0.0] * 10
+        for s in stumps:
+            votes[s["left_label"] if row["components"][s["feature"]] <= s["threshold"] else s["right_label"]] += s["weight"]
+        pairs.append((labels[row["image_id"]], votes.index(max(votes))))
+    report = {r["class"]: r for r in images.adaboost_report(spark, d, rounds).collect()}
+    names = {r["class"]: r["name"] for r in images._class_names(spark, d).collect()}
+    assert report["accuracy"]["precision"] == pytest.approx(sum(a == b for a, b in pairs) / len(pairs))
+    for label in {a for a, _ in pairs}:
+        own = [b for a, b in pairs if a == label]
+        assert report[names[label]]["support"] == len(own)
+        assert report[names[label]]["recall"] == pytest.approx(own.count(label) / len(own))
