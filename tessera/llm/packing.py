@@ -3,9 +3,9 @@
 A sequence length is counted in tokens of a byte-level vocabulary: one per UTF-8 byte and
 one that ends each document. Longer documents are cut into pieces that fill the largest
 sequence. Pieces go, longest first, into the open sequence that they leave least room in
-(best fit). If none has room, a new one is opened at the permitted length with the least
-cost per token that can still be placed, and at the end every sequence shrinks to the
-smallest permitted length that holds its contents.
+(best fit). If none has room, the smaller pieces still to come tell how full a sequence of
+each permitted length would get; the one with the least cost per token is opened. At the end
+every sequence shrinks to the smallest permitted length that holds its contents.
 
 Documents are packed in blocks of bounded size, side by side; a block leaves at most a few
 sequences part-filled, whatever the size of the corpus.
@@ -13,7 +13,8 @@ sequences part-filled, whatever the size of the corpus.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,27 +26,43 @@ CAPACITIES = (1024, 2048, 4096, 8192)
 SEQUENCES = "sequence_id string, capacity int, n_tokens int, doc_ids array<long>, pieces array<int>, texts array<string>"
 
 
-def best_fit(sizes: list[int], capacities: tuple[int, ...], fixed_cost: int) -> list[tuple[int, list[int]]]:
+def _filled(space: int, sizes: list[int], sums: list[int], n: int) -> int:
+    """How much of ``space`` the ``n`` smallest sizes can fill, taking the largest that fit in turn.
+
+    ``sizes`` are in ascending order and ``sums[i]`` is the sum of the first i.
+    """
+    left = space
+    while n := bisect_right(sizes, left, 0, n):
+        fewer = bisect_left(sums, sums[n] - left, 0, n)
+        left -= sums[n] - sums[fewer]
+        n = fewer
+    return space - left
+
+
+def best_fit(sizes: list[int], capacities: tuple[int, ...], fixed_cost: int, long_length: int) -> list[tuple[int, list[int]]]:
     """(capacity, piece numbers) of each sequence; no size may exceed the largest capacity.
 
-    A sequence costs its capacity and a fixed share for being one more sequence.
+    A sequence costs its capacity, a share that grows with the square of it (as attention
+    does; at ``long_length`` it is as much again), and a fixed share for being one more sequence.
     """
+    cost = {c: c + c * c / long_length + fixed_cost for c in capacities}
     bins: list[list[int]] = []
-    opened: list[int] = []
     room: list[tuple[int, int]] = []
-    left = sum(sizes)
-    for piece in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    rising = [sizes[i] for i in reversed(order)]
+    sums = [0, *accumulate(rising)]
+    for placed, piece in enumerate(order, 1):
         size = sizes[piece]
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, chosen = room.pop(at)
         else:
-            free = min((c for c in capacities if c >= size), key=lambda c: ((c + fixed_cost) / min(c, left), c))
+            to_come = len(order) - placed
+            free = min((c for c in capacities if c >= size),
+                       key=lambda c: (cost[c] / (size + _filled(c - size, rising, sums, to_come)), c))
             chosen = len(bins)
             bins.append([])
-            opened.append(free)
         bins[chosen].append(piece)
-        left -= size
         if free > size:
             insort(room, (free - size, chosen))
     used = [sum(sizes[i] for i in b) for b in bins]
@@ -65,7 +82,7 @@ def _pieces(text: str, largest: int) -> list[tuple[str, int]]:
     return [*out, (data[start:].decode(), len(data) - start + 1)]
 
 
-def pack_documents(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, fixed_cost: int = 64,
+def pack_documents(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, fixed_cost: int = 64, long_length: int = 65_536,
                    text: str = "text", doc_id: str = "doc_id", block_bytes: int = 8 << 20) -> DataFrame:
     """One row per sequence: sequence_id, capacity, n_tokens, doc_ids, pieces and texts.
 
@@ -89,7 +106,7 @@ def pack_documents(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, fi
                 numbers.append(number)
                 texts.append(piece)
                 sizes.append(size)
-        sequences = [(sorted(b), c) for c, b in best_fit(sizes, capacities, fixed_cost)]
+        sequences = [(sorted(b), c) for c, b in best_fit(sizes, capacities, fixed_cost, long_length)]
         name = f"{rows[block][0].as_py():08d}"
         return pa.table({
             "sequence_id": pa.array([f"{name}-{i:06d}" for i in range(len(sequences))]),

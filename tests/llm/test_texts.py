@@ -1,4 +1,5 @@
 import itertools
+import random
 import re
 
 import numpy as np
@@ -183,3 +184,15 @@ def test_packing_round_trip(spark):
         for doc, piece, text in zip(r.doc_ids, r.pieces, r.texts):
             back.setdefault(doc, {})[piece] = text
     assert {d: "".join(p[i] for i in range(len(p))) for d, p in back.items()} == {i: t or "" for i, t in enumerate(texts)}
+
+
+def test_packing_opens_the_lengths_that_fill_best():
+    """Mixed sizes use several lengths. Where the largest alone fits badly, less room is lost; else hardly more."""
+    rng = random.Random(4)
+    for low, high, share in ((50, 3000, 1.002), (1500, 3900, 0.998), (900, 2040, 1.0)):
+        sizes = [rng.randint(low, high) for _ in range(2000)]
+        several = packing.best_fit(sizes, packing.CAPACITIES, 64, 65_536)
+        largest = packing.best_fit(sizes, (8192,), 64, 65_536)
+        assert sorted(i for _, b in several for i in b) == list(range(2000))
+        assert all(sum(sizes[i] for i in b) <= c for c, b in several)
+        assert len({c for c, _ in several}) > 1 and sum(c for c, _ in several) <= share * sum(c for c, _ in largest)
