@@ -234,8 +234,13 @@ def train_on(docs: DataFrame, per_language: int = 400, text: str = "text", lang:
     The sample is drawn by a hash of the id and is the only text that reaches the driver.
     """
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & F.col(doc_id).isNotNull() & ~held_out(doc_id))
-    rank = F.row_number().over(Window.partitionBy(lang).orderBy(F.xxhash64(doc_id), doc_id))
-    chosen = usable.select(doc_id, lang).withColumn("rank", rank).where(F.col("rank") <= per_language).select(doc_id)
+    # First within shares of each language, so that no task ranks candidates from all partitions.
+    share = F.pmod(F.xxhash64(doc_id, F.lit(1)), F.lit(256))
+    first = lambda *within: F.row_number().over(Window.partitionBy(*within).orderBy(F.xxhash64(doc_id), doc_id))
+    chosen = usable.select(doc_id, lang, share.alias("share"))
+    for within in ([lang, "share"], [lang]):
+        chosen = chosen.withColumn("rank", first(*within)).where(F.col("rank") <= per_language)
+    chosen = chosen.select(doc_id)
     rows = usable.join(F.broadcast(chosen.distinct()), doc_id, "left_semi").select(text, lang).collect()
     return train([r[0] for r in rows], [r[1] for r in rows])
 
