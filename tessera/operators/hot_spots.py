@@ -12,9 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import strip
 from tessera.functions.urls import LOCALITY, NEIGHBOURHOOD
 from tessera.operators.graphs import connected_components
-from tessera.functions.text import strip
 from tessera.session import ensure_checkpoint_dir
 
 EARTH_KM = 6371.0
@@ -31,13 +31,13 @@ def _distance_km(a: str, b: str) -> Column:
 def photographed_places(photos: DataFrame, places: DataFrame) -> DataFrame:
     """Localities and neighbourhoods with usable coordinates and their number of distinct photos.
 
-    Of several rows of a place, the one with the least URL counts, then type, latitude and
+    Of several such rows of a place, the one with the least URL counts, then type, latitude and
     longitude; missing coordinates come last.
     """
-    row = F.struct("place_url", strip("place_type_id").alias("type"), F.col("latitude").isNull(), "latitude",
-                   F.col("longitude").isNull(), "longitude")
-    kept = places.groupBy("place_id").agg(F.min(row).alias("row")).where(F.col("row.type").isin(LOCALITY, NEIGHBOURHOOD)).select(
-        "place_id", "row.latitude", "row.longitude").where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    row = F.struct("place_url", "type", F.col("latitude").isNull(), "latitude", F.col("longitude").isNull(), "longitude")
+    local = places.withColumn("type", strip("place_type_id")).where(F.col("type").isin(LOCALITY, NEIGHBOURHOOD))
+    kept = local.groupBy("place_id").agg(F.min(row).alias("row")).select("place_id", "row.latitude", "row.longitude").where(
+        "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
     counts = photos.groupBy("place_id").agg(F.count_distinct("photo_id").alias("n_photos")).where("n_photos > 0")
     return kept.join(counts, "place_id")
 

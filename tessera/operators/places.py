@@ -43,16 +43,11 @@ def place_dedup(places: DataFrame) -> DataFrame:
     return _smallest_url_per_place(_typed_places(places))
 
 
-def locality_places(places: DataFrame, types=LOCALITY_TYPES) -> DataFrame:
-    """Deduplicated places whose stripped type is a locality or a neighbourhood."""
-    return place_dedup(places).where(F.col("place_type_id").isin(*types))
-
-
 def kept_places(places: DataFrame, types=LOCALITY_TYPES) -> DataFrame:
     """Locality and neighbourhood rows, then one per place_id (smallest URL).
 
-    This is the order the counting jobs use: rows of other types never compete for
-    a place_id, so a locality row is kept even if a region row has a smaller URL.
+    Rows of other types never compete for a place_id, so a locality row is kept even if a
+    region row has a smaller URL.
     """
     typed = _typed_places(places).where(F.col("place_type_id").isin(*types))
     return _smallest_url_per_place(typed)
@@ -61,7 +56,7 @@ def kept_places(places: DataFrame, types=LOCALITY_TYPES) -> DataFrame:
 def photo_place_join(photos: DataFrame, places: DataFrame) -> DataFrame:
     """Every distinct photo with its kept place, or nulls when it has none."""
     distinct_photos = photos.select("photo_id", "place_id", "tags").dropDuplicates(["photo_id"])
-    return (distinct_photos.join(locality_places(places), "place_id", "left")
+    return (distinct_photos.join(kept_places(places), "place_id", "left")
             .select("photo_id", "place_id", "place_type_id", "place_url", "tags"))
 
 

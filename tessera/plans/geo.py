@@ -28,7 +28,7 @@ def place_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def locality_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.locality_places(read_table(spark, data_dir, "places"))
+    return ops.kept_places(read_table(spark, data_dir, "places"))
 
 
 def photo_place_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ SELECT place_id, place_type_id, place_url FROM (
   FROM places) WHERE r = 1
 """
 
-LOCALITY_PLACES_SQL = f"SELECT * FROM ({PLACE_DEDUP_SQL}) WHERE place_type_id IN ('7', '22')"
+LOCALITY_PLACES_SQL = "WITH " + _KEPT_PLACES + "SELECT place_id, place_type_id, place_url FROM kept"
 
 PHOTO_PLACE_JOIN_SQL = f"""
 SELECT p.photo_id, p.place_id, l.place_type_id, l.place_url, p.tags

@@ -78,7 +78,8 @@ def test_place_dedup_strips_types(spark):
     got = {r["place_id"]: (r["place_type_id"], r["place_url"]) for r in ops.place_dedup(places).collect()}
     assert got["p5"] == ("7", "/France/Paris")
     assert got["p6"] == ("8", "/A/Region")
-    assert "p6" not in {r["place_id"] for r in ops.locality_places(places).collect()}
+    # A region row of the same place does not compete with its locality row.
+    assert {r["place_id"]: r["place_url"] for r in ops.kept_places(places).collect()}["p6"] == "/A/Region/Town"
 
 
 def test_count_plan_has_no_python_and_prunes_columns(spark):

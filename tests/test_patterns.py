@@ -90,7 +90,8 @@ def test_hot_spots_equal_brute_force(spark):
             at = (min(90.0, lat + rng.uniform(-0.6, 0.6) * (1 if lat < 80 else 0.3)), (lon + rng.uniform(-1, 1) * spread + 180) % 360 - 180)
             where[f"p{number}{i:02}"] = at if i % 9 else where.get(f"p{number}00", at)
     counts = {p: rng.randint(1, 9) for p in where}
-    rows = [place(p, *at) for p, at in where.items()] + [place("lost", None, 3.0), place("off", 95.0, 3.0), place("region", 10.0, 20.0, "8")]
+    rows = [place(p, *at) for p, at in where.items()] + [place("lost", None, 3.0), place("off", 95.0, 3.0), place("region", 10.0, 20.0, "8"),
+                                                        place("p001", 10.0, 20.0, "8", "/A"), place("p002", None, None, "7", "/C/R/p002")]
     photos = [photo(i, "1@N", p) for i, p in enumerate([p for p, n in counts.items() for _ in range(n)] + ["lost", "off", "region", "none"])]
     found = hot_spots(spark.createDataFrame(photos + photos[:50], PHOTOS), spark.createDataFrame(rows, PLACES), 25.0, 40)
     assert {tuple(r) for r in found.collect()} == hot_spots_by_brute_force(where, counts, 25.0, 40)
