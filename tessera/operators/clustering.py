@@ -12,8 +12,7 @@ Design
   A window partitioned by cluster would put a whole cluster in one task, so instead
   each cluster's cut is bracketed by approximate quantiles, rows strictly inside the
   bracket are kept or dropped outright, and only the thin boundary band is ranked
-  by a window. The result is exact; an unlucky bracket falls back to ranking the
-  whole cluster.
+  by a window. The result is exact; an unlucky bracket moves until it holds the cut.
 """
 
 from __future__ import annotations

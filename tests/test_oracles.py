@@ -17,14 +17,10 @@ for mod_name in MODULES:
             if hasattr(mod, fn):
                 CASES.append((mod_name, fn, attr))
 
-SLOW = {"kmeans_clusters", "cluster_assignments", "trim_outliers", "trimmed_kmeans_clusters"}
-
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("mod_name,fn,attr", CASES, ids=[c[1] for c in CASES])
 def test_query_matches_sql(spark, mod_name, fn, attr, data):
-    if data == "odd" and fn in SLOW:
-        pytest.skip("covered at sf0.001")
     mod = importlib.import_module(f"tessera.plans.{mod_name}")
     path = sf_dir(data)
     assert_same(getattr(mod, fn)(spark, path), path, getattr(mod, attr))
