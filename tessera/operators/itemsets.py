@@ -39,6 +39,14 @@ def cancer_diagnoses(patients: DataFrame, markers=CANCER_MARKERS) -> DataFrame:
     return exploded.where(hit).distinct()
 
 
+def cancer_patients(patients: DataFrame, markers=CANCER_MARKERS) -> DataFrame:
+    """Each patient_id with a cancer diagnosis once; also for streams, whose state holds these patients only."""
+    hit = F.lit(False)
+    for m in markers:
+        hit = hit | F.col("diseases").contains(m)
+    return complete_records(patients).where(hit).select("patient_id").dropDuplicates(["patient_id"])
+
+
 def strong_expression(expression: DataFrame, threshold: float = STRONG_THRESHOLD,
                       gene_id: int | None = None) -> DataFrame:
     """Readings strictly above the threshold, compared in 32-bit float; NaN never passes."""
