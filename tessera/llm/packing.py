@@ -95,7 +95,7 @@ def pack_documents(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, fi
     if capacities[0] < 4:
         raise ValueError("capacities must be 4 or more")
     n_blocks = blocks.count_blocks(docs, text, block_bytes)
-    dealt, block = blocks.in_blocks(docs.select(doc_id, text), doc_id, n_blocks)
+    dealt, block = blocks.in_blocks(docs.select(doc_id, text), doc_id, text, n_blocks)
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(doc_id, "ascending"), (text, "ascending")])

@@ -198,7 +198,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, text: str = "text"
     """
     n_shards = blocks.count_blocks(docs, text, shard_bytes)
     names = [blocks.unused_name(docs, c) for c in ("kept", "n_bytes", "n_removed", "n_spans")]
-    dealt, shard = blocks.in_blocks(docs, doc_id, n_shards)
+    dealt, shard = blocks.in_blocks(docs, doc_id, text, n_shards)
     grouped = dealt.groupBy(shard)
 
     def send_stretches(rows: pa.Table) -> pa.Table:

@@ -91,7 +91,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, text: str = "text
     lengths = level_lengths(words)
     n_blocks = blocks.count_blocks(docs, text, block_bytes)
     counts = [blocks.unused_name(docs, c) for c in ("n_words", "n_removed")]
-    dealt, block = blocks.in_blocks(docs, doc_id, n_blocks)
+    dealt, block = blocks.in_blocks(docs, doc_id, text, n_blocks)
     grouped = dealt.groupBy(block)
     answers = None
 

@@ -2,11 +2,13 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from tessera.llm.near_duplicates import near_duplicate_groups
+from tessera.llm.blocks import in_blocks
+from tessera.llm.near_duplicates import _earlier_elsewhere, near_duplicate_groups
 from tessera.llm.repeated_bytes import common_prefixes, remove_repeated_bytes, suffix_array
 from tessera.llm.repeated_passages import remove_repeated_passages
 
@@ -125,6 +127,20 @@ def test_empty_tables_and_missing_ids(spark):
     assert {tuple(r) for r in near_duplicate_groups(rows).collect()} == {(None, 16, 4), (4, 16, 4), (None, 0, None)}
 
 
+def test_rows_spread_over_blocks_without_ids_of_their_own(spark):
+    """Equal sets from several blocks go on as one, whatever their ids."""
+    words = [f"w{i}" for i in range(20)]
+    upper = lambda k: " ".join(w.upper() if i == k else w for i, w in enumerate(words))
+    rows = [(doc, upper(k), 0, "") for doc in (None, 7) for k in range(20)] + [(8, " ".join(reversed(words)), 0, "")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    dealt, block = in_blocks(table, "doc_id", "text", 8)
+    assert dealt.where("doc_id is null").select(block).distinct().count() > 3
+    found = [tuple(r) for r in near_duplicate_groups(table).collect()]
+    assert Counter(found) == {(None, 16, 7): 20, (7, 16, 7): 20, (8, 16, 8): 1}
+    keys, ids, blocks = np.array([5, 9, 5, 5], np.uint64), np.array([7, 7, 7, 7]), np.array([1, 1, 0, 2])
+    assert _earlier_elsewhere(keys, ids, blocks).tolist() == [True, False, False, True]
+
+
 def test_texts_without_an_id_of_their_own_do_not_connect_others(spark):
     text = lambda tag, end: " ".join(f"{tag}{i}" for i in range(60)) + end
     rows = [(None, text("a", ""), 0, ""), (None, text("b", ""), 0, ""), (1, text("a", " x"), 0, ""), (2, text("b", " x"), 0, ""),
