@@ -3,7 +3,8 @@
 Finding text that repeats anywhere in a corpus needs every digest of every text to meet
 its equals. Shuffling one row per digest costs far more than the text itself, so:
 
-* rows are dealt to *blocks* of a few megabytes of text by a hash of their id;
+* rows are dealt to *blocks* of a few megabytes of text by a hash of their id, or of their
+  text if they have none;
 * a block sends each distinct digest once, as sorted arrays cut into *buckets* of the
   digest space, so a passage that a third of all rows share is sent once per block;
 * a bucket merges the sorted arrays and answers with one byte per digest sent;
@@ -42,10 +43,11 @@ def count_blocks(docs: DataFrame, text: str, block_bytes: int) -> int:
     return max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-total // block_bytes))
 
 
-def in_blocks(docs: DataFrame, key: str, n_blocks: int) -> tuple[DataFrame, str]:
+def in_blocks(docs: DataFrame, doc_id: str, text: str, n_blocks: int) -> tuple[DataFrame, str]:
     """``docs`` with a column that deals its rows to ``n_blocks`` blocks, and its name."""
     name = unused_name(docs, "block")
-    return docs.withColumn(name, F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")), name
+    dealt_by = F.when(F.col(doc_id).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id))
+    return docs.withColumn(name, F.pmod(dealt_by, F.lit(n_blocks)).cast("int")), name
 
 
 def packed(digests: np.ndarray, width: int) -> bytes:

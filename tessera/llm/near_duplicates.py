@@ -120,12 +120,16 @@ class _Sets:
         return np.concatenate(docs), np.concatenate(keys)
 
 
-def _earlier_elsewhere(keys: np.ndarray, least: np.ndarray, _: np.ndarray) -> np.ndarray:
+def _earlier_elsewhere(keys: np.ndarray, least: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """Which keys another block has with a smaller id, or with the same one and comes first."""
     distinct = np.unique(keys)
     at = np.searchsorted(distinct, keys)
     first = np.full(len(distinct), NO_ID)
     np.minimum.at(first, at, least)
-    return first[at] < least
+    tied = first[at] == least
+    holder = np.full(len(distinct), NO_ID)
+    np.minimum.at(holder, at[tied], source[tied])
+    return ~tied | (holder[at] < source)
 
 
 def _similar_parts(rows: pa.Table, percent: int, by_side: bool) -> np.ndarray:
@@ -245,7 +249,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     spark = docs.sparkSession
     n_blocks = blocks.count_blocks(docs, text, block_bytes)
-    dealt, block = blocks.in_blocks(docs.select(doc_id, text), doc_id, n_blocks)
+    dealt, block = blocks.in_blocks(docs.select(doc_id, text), doc_id, text, n_blocks)
     grouped = dealt.groupBy(block)
 
     def send_sets(rows: pa.Table) -> pa.Table:

@@ -1,4 +1,6 @@
+import hashlib
 import itertools
+import math
 import random
 import re
 
@@ -31,6 +33,21 @@ def test_chat_examples_read_back(spark):
         assert len(examples) == len(replies) + (not replies or replies[-1] < len(own) - 1)
 
 
+def test_digests_of_chat_examples(spark):
+    """Against plain Python, with turns out of order, missing roles and texts, and no reply at all."""
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    roles = ["user", "assistant", None, "assistant"]
+    turns = [(conv, 9 - i, roles[(conv + i) % 4], TRICKY[(conv * i) % 8]) for conv in range(12) for i in range(conv % 7)]
+    turns += [(90, None, "assistant", "first"), (90, 0, "assistant", None), (91, 1, "user", "alone")]
+    want = {}
+    for conv in {t[0] for t in turns}:
+        own = [(r or "", x or "") for _, r, x in sorted((t[1:] for t in turns if t[0] == conv), key=lambda t: -1 if t[0] is None else t[0])]
+        loss = "".join(x for r, x in own if r == "assistant")
+        want[conv] = (len(own), sha("".join(f"{r}\n{x}\n" for r, x in own)), len(loss), sha(loss))
+    found = chats.chat_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.conv_id: tuple(r)[1:5] for r in found} == want and len(found) == len(want)
+
+
 def test_contained_items(spark):
     item = "The quick brown fox jumps over the lazy dog, and then it sleeps under the old tree."
     far = " ".join(f"w{i}" for i in range(3000))
@@ -68,6 +85,23 @@ def test_license_places_and_suppression(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def test_base_phrases_equal_brute_force(spark):
+    """Random texts of the phrases' own words, in both cases and with any separators between."""
+    rng = random.Random(8)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    vocabulary = " ".join(phrases).split() + list(phrases) * 2 + ["é", "2x"]
+    texts = ["".join(rng.choice([w, w.upper()]) + rng.choice([" ", "-", ", ", "\n"]) for w in rng.choices(vocabulary, k=rng.randint(0, 40)))
+             for _ in range(300)]
+    want = {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(at, label) for p, label in phrases.items() for at in range(len(words)) if words[at:at + len(p.split())] == p.split()]
+        starts = [at for at, _ in places]
+        want[i] = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in found} == want
+
+
 def matching(parts) -> list[str]:
     """Texts that a parsed pattern matches, with and without each optional part."""
     found = [""]
@@ -173,6 +207,34 @@ def test_vector_search_leaves_out_odd_rows(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 2, 6), (1, 2, 6, 1), (1, 3, 5, 0)]
 
 
+def test_nearest_vectors_of_a_table(spark, tmp_folder):
+    """Components are cut down to steps of 1/64; vectors with a component that is no number take no part."""
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.normal(0, 0.3, 6).astype(np.float32)]) for i in range(1, 90)]
+    odd = [(100, [math.nan] * 6), (120, [math.inf] + [0.0] * 5), (140, None), (141, [9.0, None, 9.0, 9.0, 9.0, 9.0])]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(f"{tmp_folder}/embeddings.parquet")
+    steps = {i: [math.floor(64 * x) for x in v] for i, v in rows}
+    want = set()
+    for q in (20, 40, 60, 80):
+        best = sorted((-sum(a * b for a, b in zip(steps[q], v)), i) for i, v in steps.items() if i != q)[:20]
+        want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    found = metric_search.nearest_vectors(spark, tmp_folder).select("query_id", "rank", "vec_id", "score").collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
+def test_empty_tables(spark):
+    """No rows give no rows, with the same columns as ever."""
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    vectors = spark.createDataFrame([], "vec_id long, vector array<int>")
+    model = languages.train(["the house", "la maison"], ["en", "fr"])
+    for found in (main_text.extract_main_text(docs, main_text.train(), "text"), languages.label_languages(docs, model),
+                  licenses.find_licenses(docs), metric_search.top_inner_products(vectors, metric_search.F.lit(True)),
+                  chats.chat_digests(turns), packing.pack_documents(docs),
+                  decontamination.contained_items(docs, docs, item_id="doc_id")):
+        assert found.collect() == [] and found.columns
+
+
 def test_packing_round_trip(spark):
     texts = ["é" * n for n in (0, 1, 7, 31, 200, 64, 63)] + [None, "𝄞" * 50] + ["abc"] * 20
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
