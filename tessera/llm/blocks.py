@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 SENT = "bucket int, block int, digests binary, extras binary"
 ANSWERS = "block int, level int, bucket int, answers binary"
+SLICE_BYTES = 1 << 19
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -201,8 +202,18 @@ class Words:
         self.starts = np.flatnonzero(~space & before)
         self.ends = np.flatnonzero(space & ~before)
         self.first = np.searchsorted(self.starts, self.text_starts)
-        letters = byte_sequence(_LOWER[self.data] if lower else self.data)
-        self.values = letters.digests(self.starts, self.ends)
+        self.values = self._digests(lower)
+
+    def _digests(self, lower: bool) -> np.ndarray:
+        """Digests of the words, a slice of the bytes at a time: prefix sums take many times their room."""
+        values = np.empty(len(self.starts), np.uint64)
+        cuts = np.searchsorted(self.starts, np.arange(0, len(self.data) + SLICE_BYTES, SLICE_BYTES))
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                low = self.starts[a]
+                letters = self.data[low:self.ends[b - 1]]
+                values[a:b] = byte_sequence(_LOWER[letters] if lower else letters).digests(self.starts[a:b] - low, self.ends[a:b] - low)
+        return values
 
     def text_of(self) -> np.ndarray:
         """For each word, the number of its text."""
@@ -225,7 +236,7 @@ def without(texts: pa.ChunkedArray, starts: np.ndarray, data: np.ndarray, remove
     """The texts of ``joined_bytes`` without the ``removed`` bytes; null stays null."""
     kept = ~removed
     kept[starts[1:] - 1] = False
-    offsets = np.concatenate([[0], np.cumsum(kept)])[starts].astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(np.add.reduceat(kept, starts[:-1], dtype=np.int64))]).astype(np.int64)
     missing = pc.is_null(texts).to_numpy(zero_copy_only=False) if len(texts) else np.empty(0, bool)
     valid = pa.py_buffer(np.packbits(~missing, bitorder="little").tobytes())
     return pa.LargeStringArray.from_buffers(

@@ -128,9 +128,10 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, text: str = "text
         gone = blocks.covered(state.open[repeats], words, len(w.starts))
         text_end = np.repeat(w.text_starts[1:] - 1, np.diff(w.first))
         until = np.minimum(np.append(w.starts[1:], len(w.data)), text_end)
-        steps = (np.bincount(w.starts[gone], minlength=len(w.data) + 1)
-                 - np.bincount(until[gone], minlength=len(w.data) + 1))
-        removed = np.cumsum(steps)[:-1] > 0
+        steps = np.zeros(len(w.data) + 1, np.int8)
+        steps[w.starts[gone]] = 1
+        steps[until[gone]] -= 1
+        removed = np.cumsum(steps, dtype=np.int8)[:-1] > 0
         in_text = np.concatenate([[0], np.cumsum(gone)])[w.first]
         rows = rows.set_column(rows.column_names.index(text), text,
                                blocks.without(rows[text], w.text_starts, w.data, removed))
