@@ -166,7 +166,8 @@ def _pieces(texts: list[str]) -> Iterator[list[tuple[int, int, int]]]:
             if end == len(text):
                 break
             start = end
-    yield batch
+    if batch:
+        yield batch
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 12.0) -> DataFrame:
@@ -216,7 +217,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", p
             sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):
-                yield label(batch.slice(a, b - a))
+                if a < b:
+                    yield label(batch.slice(a, b - a))
 
     added = f"{names[0]} string, {names[1]} double, {names[2]} array<struct<start int, end int, lang string>>"
     return docs.mapInArrow(label_all, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), added]))

@@ -165,6 +165,14 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert rows[6].text[rows[6].spans[2].start:rows[6].spans[2].end] == russian
 
 
+def test_languages_where_the_last_text_fills_a_piece(spark):
+    """Nothing is left after a text that ends a batch and is as long as the pieces that are scored together."""
+    model = languages.train(["the house", "la maison"], ["en", "fr"])
+    long = "the house " * (languages.PIECE_CHARS // 10 + 1)
+    docs = spark.createDataFrame([(1, "la maison"), (2, long)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.lang_pred for r in languages.label_languages(docs, model).collect()} == {1: "fr", 2: "en"}
+
+
 def test_main_text_of_unseen_layouts():
     model = main_text.train()
     extractor = main_text.Extractor(model)
