@@ -173,6 +173,13 @@ def test_languages_where_the_last_text_fills_a_piece(spark):
     assert {r.doc_id: r.lang_pred for r in languages.label_languages(docs, model).collect()} == {1: "fr", 2: "en"}
 
 
+def test_languages_of_a_table_that_ends_with_a_long_text(spark, tmp_folder):
+    long = "the house " * (languages.PIECE_CHARS // 10 + 1)
+    docs = spark.createDataFrame([(1, "the house", "en"), (2, long, "en")], "doc_id long, text string, lang string")
+    docs.coalesce(1).write.parquet(f"{tmp_folder}/documents.parquet")
+    assert {(r.doc_id, r.lang_pred) for r in languages.document_languages(spark, tmp_folder).collect()} == {(1, "en"), (2, "en")}
+
+
 def test_main_text_of_unseen_layouts():
     model = main_text.train()
     extractor = main_text.Extractor(model)
