@@ -36,6 +36,14 @@ def test_patterns_equal_brute_force(spark):
         frequent_patterns(table, 8, max_patterns=7)
 
 
+def test_plans_of_long_patterns_stay_small(spark):
+    """A plan that reached back to the first round would double with every item."""
+    def size(items):
+        table = spark.createDataFrame([("abcdefgh"[:items],)] * 3, "word string").selectExpr("split(word, '') AS items")
+        return len(frequent_patterns(table, 3)._jdf.queryExecution().analyzed().toString())
+    assert size(7) < 4 * size(3)
+
+
 def place(place_id, latitude, longitude, kind="7", url=None):
     return (place_id, 1, latitude, longitude, place_id, kind, url or f"/C/R/{place_id}")
 
