@@ -50,6 +50,33 @@ def _shares_by_arrays(links: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "score": scores / scores.sum()})
 
 
+def _shares_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
+    """``walk_shares`` of a graph of any size.
+
+    Nodes are numbered, and links lie by the node they leave, so a step sends numbers only and
+    the links stay where they are. After each step all scores are multiplied by the one factor
+    that balances their sum. Most of the error is in that sum, so few steps are left.
+    """
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = (links.select("node").union(links.select("start")).distinct()
+             .select("node", F.monotonically_increasing_id().alias("id")).checkpoint())
+    numbered = (links.join(names.toDF("start", "from"), "start").join(names.toDF("node", "to"), "node")
+                .select("from", "to", "share").repartition(parts, "from").checkpoint())
+    n = names.count()
+    scores = names.select("id", F.lit(1.0).alias("score"))
+    while True:
+        came = (numbered.join(scores, F.col("from") == F.col("id")).groupBy(F.col("to").alias("id"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("came")))
+        both = scores.join(came, "id", "left").fillna(0.0, ["came"]).checkpoint()
+        total, moved = both.agg(F.sum("score"), F.sum("came")).first()
+        factor = n / (total - moved)
+        stepped = F.lit(factor) * F.col("came") + 1
+        change = both.agg(F.sum(F.abs(stepped - F.lit(factor) * F.col("score")))).first()[0]
+        scores = both.select("id", stepped.alias("score"))
+        if change <= tolerance * factor * total:
+            return scores.join(names, "id").select("node", (F.col("score") / F.lit(factor * total)).alias("score"))
+
+
 def walk_shares(moves: DataFrame, start: str, end: str, weight: str, damping: float = 0.85, tolerance: float = 1e-11,
                 in_memory: int = 2_000_000) -> DataFrame:
     """(node, score): the share of time that a random walk spends at each node of ``moves``.
@@ -73,13 +100,4 @@ def walk_shares(moves: DataFrame, start: str, end: str, weight: str, damping: fl
         return links.select("node", F.col("share").alias("score"))
     if n_links <= in_memory:
         return spark.createDataFrame(_shares_by_arrays(links.toPandas(), tolerance))
-    base = links.select("node").union(links.select("start")).distinct().withColumn("score", F.lit(1.0)).checkpoint()
-    scores = base
-    while True:
-        came = links.join(scores.withColumnRenamed("node", "start"), "start").select("node", (F.col("score") * F.col("share")).alias("score"))
-        new = base.union(came).groupBy("node").agg(F.sum("score").alias("score"))
-        both = new.join(scores.withColumnRenamed("score", "before"), "node").checkpoint()
-        change, total = both.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum("score")).first()
-        scores = both.select("node", "score")
-        if change <= tolerance * total:
-            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+    return _shares_by_joins(links, tolerance)

@@ -123,3 +123,14 @@ def test_walk_shares_match_numpy(spark):
         found = {r["node"]: r["score"] for r in walk_shares(table, "a", "b", "n", 0.5, 1e-9, in_memory).collect()}
         assert np.allclose([found[f"n{n}"] for n in nodes], want, atol=1e-8) and len(found) == len(nodes)
     assert walk_shares(table.limit(0), "a", "b", "n").count() == 0
+
+
+def test_walks_settle_in_few_steps(spark, monkeypatch):
+    """Moves between all nodes mix at once; plain steps would take 150 to reach the tolerance."""
+    rng = random.Random(4)
+    table = spark.createDataFrame([(a, b, rng.randint(1, 9)) for a in range(20) for b in range(20) if a != b], "a int, b int, n int")
+    steps, checkpoint = [], type(table).checkpoint
+    monkeypatch.setattr(type(table), "checkpoint", lambda self, *given: steps.append(self) or checkpoint(self, *given))
+    found = walk_shares(table, "a", "b", "n", in_memory=0)
+    assert len(steps) < 25
+    assert found.agg({"score": "sum"}).first()[0] == pytest.approx(1, abs=1e-10)
