@@ -1,9 +1,11 @@
 """Image features and learners against NumPy and brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from conftest import sf_dir
 from tessera.operators import boosting, convolution, features, learners, metrics
@@ -200,3 +202,19 @@ def test_boosting_report_follows_from_its_rounds(spark):
         own = [b for a, b in pairs if a == label]
         assert report[names[label]]["support"] == len(own)
         assert report[names[label]]["recall"] == pytest.approx(own.count(label) / len(own))
+
+
+def test_projection_takes_few_rows_at_a_time():
+    """One large batch of made-up vectors goes through in slices, each with its ids and products."""
+    class Rows:
+        columns = ["id", "v"]
+        schema = StructType.fromDDL("id long, v array<short>")
+
+        def mapInArrow(self, run, schema):
+            return run
+    x = np.random.default_rng(7).integers(0, 9, (3 * features.PROJECTED_ROWS + 5, 4))
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(x))), "v": x.tolist()})
+    found = list(features.project(Rows(), "v", np.eye(4)[:, :2], mean=np.ones(4))(iter([batch])))
+    assert max(b.num_rows for b in found) <= features.PROJECTED_ROWS
+    assert [i for b in found for i in b["id"].to_pylist()] == list(range(len(x)))
+    assert np.array_equal([v for b in found for v in b["components"].to_pylist()], x[:, :2] - 1)
