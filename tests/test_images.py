@@ -218,3 +218,11 @@ def test_projection_takes_few_rows_at_a_time():
     assert max(b.num_rows for b in found) <= features.PROJECTED_ROWS
     assert [i for b in found for i in b["id"].to_pylist()] == list(range(len(x)))
     assert np.array_equal([v for b in found for v in b["components"].to_pylist()], x[:, :2] - 1)
+
+
+def test_projection_of_a_table_with_more_rows_than_a_slice(spark):
+    rows = [(i, None if i % 2 else "a", [float(i), 1.0]) for i in range(2 * features.PROJECTED_ROWS + 1)]
+    table = spark.createDataFrame(rows, "id long, role string, v array<double>").coalesce(1)
+    found = features.project(table, "v", np.array([[2.0], [1.0]])).collect()
+    assert sorted((r["id"], r["role"], r["components"]) for r in found if r["role"]) == [(i, r, [2.0 * i + 1]) for i, r, _ in rows if r]
+    assert len(found) == len(rows)
