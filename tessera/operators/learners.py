@@ -61,13 +61,17 @@ def majority_vote(model, rows: DataFrame, col: str) -> DataFrame:
 
 def neural_network(train: DataFrame, col: str, target_size: int, label: str = "label",
                    hidden: tuple[int, ...] = (64,), max_iter: int = 100, seed: int = 42):
-    """Feed-forward network with sigmoid hidden layers and a softmax output, trained by L-BFGS."""
+    """Feed-forward network with sigmoid hidden layers and a softmax output, trained by L-BFGS.
+
+    In every step each partition sends gradients as large as the network, so there is one
+    partition for each core and not more with more rows.
+    """
     width = train.select(F.max(F.size(col))).first()[0]
     mlp = MultilayerPerceptronClassifier(featuresCol="_vec", labelCol="_y",
                                          layers=[width, *hidden, target_size], maxIter=max_iter,
                                          seed=seed, blockSize=128, solver="l-bfgs")
     data = _as_vectors(train, col).withColumn("_y", F.col(label).cast("double"))
-    return mlp.fit(data.select("_vec", "_y"))
+    return mlp.fit(data.select("_vec", "_y").coalesce(train.sparkSession.sparkContext.defaultParallelism))
 
 
 def predict_classes(model, rows: DataFrame, col: str) -> DataFrame:

@@ -226,3 +226,11 @@ def test_projection_of_a_table_with_more_rows_than_a_slice(spark):
     found = features.project(table, "v", np.array([[2.0], [1.0]])).collect()
     assert sorted((r["id"], r["role"], r["components"]) for r in found if r["role"]) == [(i, r, [2.0 * i + 1]) for i, r, _ in rows if r]
     assert len(found) == len(rows)
+
+
+def test_network_gradients_come_from_one_partition_a_core(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(learners.MultilayerPerceptronClassifier, "fit", lambda self, data: given.append(data.rdd.getNumPartitions()))
+    rows = spark.createDataFrame([([float(i), 1.0], i % 2) for i in range(100)], "v array<double>, label int").repartition(50)
+    learners.neural_network(rows, "v", 2)
+    assert given[0] <= spark.sparkContext.defaultParallelism
