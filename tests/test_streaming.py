@@ -71,6 +71,14 @@ def test_trips_in_any_order(spark, tmp_folder):
     assert_same(trips.current_trips(spark, out), sf_dir("sf0.01"), trips.PHOTOGRAPHER_TRIPS_SQL)
 
 
+def test_places_are_not_sent_with_every_batch(spark):
+    """Photos go to the stored places; nothing passes through the driver."""
+    photos = spark.range(9).selectExpr("CAST(id AS STRING) AS place_id")
+    joined = photos.join(streams.stored_localities(read_table(spark, sf_dir("sf0.01"), "places")), "place_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and plan.count("Exchange") == 1
+
+
 def test_set_updates_equal_mining_everything(spark, tmp_folder):
     """After every batch, of one basket or many, with drifting items and a batch that runs twice."""
     rng = random.Random(3)
