@@ -1,5 +1,6 @@
 """Streaming counts survive a restart without losing or double-counting rows."""
 
+import datetime
 import math
 import os
 import random
@@ -10,7 +11,7 @@ from itertools import combinations
 from conftest import sf_dir
 from oracle import assert_same
 from tessera.plans import cytometry, genes, geo
-from tessera.sources.tables import read_table
+from tessera.sources.tables import PHOTOS, read_table
 from tessera.streaming import counts as streams
 from tessera.streaming import gene_sets, trips
 
@@ -79,6 +80,21 @@ def test_places_are_not_sent_with_every_batch(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan and plan.count("Exchange") == 1
 
 
+def test_trips_keep_only_photo_ids_in_state(spark, tmp_folder):
+    """Made-up photos around 1970: exactly a day apart they are one trip, a microsecond more makes two."""
+    day, start = datetime.timedelta(days=1), datetime.datetime(1969, 12, 30, 15)
+    late = datetime.timedelta(microseconds=1)
+    taken = {"a": [start, start + day, start + 2 * day, start + 3 * day], "b": [start, start + day + late, start + 2 * day]}
+    rows = [(i, owner, None, at, "nowhere", None) for i, (owner, at) in enumerate((o, t) for o in taken for t in taken[o])]
+    spark.createDataFrame(rows, PHOTOS).write.parquet(f"{tmp_folder}/source")
+    places = read_table(spark, sf_dir("sf0.01"), "places")
+    query = trips.trips_stream(spark, f"{tmp_folder}/source", places, f"{tmp_folder}/ckpt", f"{tmp_folder}/out", max_files_per_trigger=3)
+    query.awaitTermination()
+    assert all(len(p["stateOperators"]) <= 1 for p in query.recentProgress)
+    found = sorted(tuple(r) for r in trips.current_trips(spark, f"{tmp_folder}/out").collect())
+    assert found == [("a", start, start + 3 * day, 4, 0), ("b", start, start, 1, 0), ("b", start + day + late, start + 2 * day, 2, 0)]
+
+
 def test_set_updates_equal_mining_everything(spark, tmp_folder):
     """After every batch, of one basket or many, with drifting items and a batch that runs twice."""
     rng = random.Random(3)
