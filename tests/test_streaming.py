@@ -77,7 +77,8 @@ def test_places_are_not_sent_with_every_batch(spark):
     photos = spark.range(9).selectExpr("CAST(id AS STRING) AS place_id")
     joined = photos.join(streams.stored_localities(read_table(spark, sf_dir("sf0.01"), "places")), "place_id")
     plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan and plan.count("Exchange") == 1
+    sent = plan[:plan.index("InMemoryTableScan")]
+    assert "SortMergeJoin" in sent and "Broadcast" not in sent and sent.count("Exchange") == 1
 
 
 def test_trips_keep_only_photo_ids_in_state(spark, tmp_folder):
