@@ -53,9 +53,9 @@ def _shares_by_arrays(links: pd.DataFrame, tolerance: float) -> pd.DataFrame:
 def _shares_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
     """``walk_shares`` of a graph of any size.
 
-    Nodes are numbered, and links lie by the node they leave, so a step sends numbers only and
-    the links stay where they are. After each step all scores are multiplied by the one factor
-    that balances their sum. Most of the error is in that sum, so few steps are left.
+    Nodes are numbered, so a step sends numbers only, not names. After each step all scores are
+    multiplied by the one factor that balances their sum. Most of the error is in that sum, so
+    few steps are left.
     """
     parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = (links.select("node").union(links.select("start")).distinct()
