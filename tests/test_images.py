@@ -126,6 +126,23 @@ def test_forest_prediction_is_the_majority_of_its_trees(spark):
         assert got[i] == counts.index(max(counts))
 
 
+def test_forest_splits_between_any_two_values(spark):
+    """Classes that alternate every three of 900 values: finer than 256 bins can tell apart."""
+    df = spark.createDataFrame([([i, 0], i // 3 % 2) for i in range(900)], "v array<int>, label int")
+    model = learners.random_forest(df, "v", trees=15)
+    found = learners.majority_vote(model, df, "v").where("label = prediction").count()
+    assert found > 0.9 * 900
+
+
+def test_best_split_matches_brute_force():
+    rng = np.random.default_rng(8)
+    x, weights = rng.integers(0, 6, (30, 4)), np.eye(3)[rng.integers(0, 3, 30)] * rng.integers(1, 4, (30, 1))
+    purity = lambda sides: sum((s ** 2).sum() / s.sum() for s in sides)
+    best = max(purity([weights[x[:, j] <= t].sum(axis=0), weights[x[:, j] > t].sum(axis=0)]) for j in range(4) for t in set(x[:, j]) - {x[:, j].max()})
+    column, threshold, left, right = learners._best_split(x, weights)
+    assert np.array_equal(left, weights[x[:, column] <= threshold].sum(axis=0)) and purity([left, right]) == pytest.approx(best)
+
+
 def test_stump_rounds_reweight_the_images(spark):
     d = sf_dir("sf0.01")
     rows = [r for r in images._labelled_components(spark, d).collect() if r["role"] == "train"]
