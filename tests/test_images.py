@@ -193,6 +193,28 @@ def test_convolutional_training_tells_images_apart(spark):
     assert all(abs(sum(r["probabilities"]) - 1) < 1e-9 for r in scored)
 
 
+def test_convolutional_parts_share_the_cores_evenly():
+    assert [convolution.part_count(n) for n in (1, 256, 668)] == [1, 1, 3]
+    for n in (3_000, 67_000, 98_304, 98_305, 400_000):
+        parts = convolution.part_count(n)
+        assert parts % 12 == 0 and n / parts <= 8192
+
+
+def test_every_convolutional_part_is_one_task(spark, monkeypatch):
+    """Made-up images in 12 parts: each partition that is trained holds one part."""
+    rows = [(i, [i % 256] * 3072, i % 2) for i in range(120)]
+    data = spark.createDataFrame(rows, "image_id long, pixels array<short>, label int")
+    seen = []
+    trained = type(data).mapInPandas
+
+    def look(dealt, *args, **kwargs):
+        seen.extend(dealt.groupBy(F.spark_partition_id()).agg(F.countDistinct("part").alias("parts")).collect())
+        return trained(dealt, *args, **kwargs)
+    monkeypatch.setattr(type(data), "mapInPandas", look)
+    convolution.train_convolutional(data, epochs=1, parts=12, classes=2)
+    assert len(seen) == 12 and all(r["parts"] == 1 for r in seen)
+
+
 def test_log_loss_by_hand(spark):
     """Two rows with likelihoods 1/2 and 1/4: the mean of ln 2 and ln 4."""
     rows = spark.createDataFrame([(0, [0.5, 0.5], 0), (1, [0.75, 0.25], 0)], "label int, probability array<double>, prediction int")
