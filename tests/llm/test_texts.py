@@ -173,6 +173,15 @@ def test_languages_where_the_last_text_fills_a_piece(spark):
     assert {r.doc_id: r.lang_pred for r in languages.label_languages(docs, model).collect()} == {1: "fr", 2: "en"}
 
 
+def test_languages_where_many_short_texts_fill_a_piece(spark):
+    """The last of many texts of ordinary length may be the one that completes a piece."""
+    model = languages.train(["the house", "la maison"], ["en", "fr"])
+    texts = {i: ("the house " if i % 2 else "la maison ") * 400 for i in range(languages.PIECE_CHARS // 4000 + 1)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.lang_pred for r in languages.label_languages(docs, model).collect()}
+    assert found == {i: "en" if i % 2 else "fr" for i in texts}
+
+
 def test_languages_of_a_table_that_ends_with_a_long_text(spark, tmp_folder):
     long = "the house " * (languages.PIECE_CHARS // 10 + 1)
     docs = spark.createDataFrame([(1, "the house", "en"), (2, long, "en")], "doc_id long, text string, lang string")
